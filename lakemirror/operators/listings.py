@@ -174,12 +174,24 @@ def duplicate_content(listings: DataFrame) -> DataFrame:
                                            "copies")
 
 
-def distinct_paths_estimate(listings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per location: estimated distinct rel_paths over all listings (HyperLogLog++, relative
-    standard deviation ``rsd``) and the exact number of listings."""
-    return listings.groupBy(*LOCATION).agg(
-        F.approx_count_distinct("rel_path", rsd).cast("double").alias("approx_files"),
+def distinct_paths_estimate(listings: DataFrame) -> DataFrame:
+    """Per location: distinct rel_paths over all its listings, and the number of listings.
+
+    Paths are counted as distinct 64-bit hashes, in two aggregation stages: first by
+    (location hash, path hash), which spreads even a location holding most of the files over all
+    tasks and shuffles 16 bytes a row, then per location. The count is exact up to hash
+    collisions (expected well under one per billion paths). A HyperLogLog sketch would instead
+    keep a dense buffer per location and task, which costs more than the data itself when
+    locations are many and small.
+    """
+    loc_hash = F.xxhash64(*LOCATION)
+    keys = listings.select(*LOCATION, "listing_id", loc_hash.alias("_loc"),
+                           F.xxhash64("rel_path").alias("_path"))
+    paths = (keys.select("_loc", "_path").distinct().groupBy("_loc")
+             .agg(F.count(F.lit(1)).cast("double").alias("approx_files")))
+    locations = keys.groupBy(*LOCATION, "_loc").agg(
         F.countDistinct("listing_id").alias("listings"))
+    return locations.join(paths, "_loc").select(*LOCATION, "approx_files", "listings")
 
 
 def size_quantiles(listings: DataFrame, alpha: float = 0.005) -> DataFrame:
