@@ -21,10 +21,6 @@ from lakemirror.operators import jobs as J
 from lakemirror.operators import snapshot as S
 
 TABLE = D.TABLE
-ROW_VALUE = S.ROW_VALUE
-
-#: Columns of stored rows that can serve as a group column.
-GROUPABLE = ["date", "device_id", "region", "reading", "status", "note", "row_id"]
 
 
 def text_of(c: Column, data_type: str) -> Column:
@@ -213,14 +209,15 @@ def row_differences(check_jobs: DataFrame, log: DataFrame, rows: DataFrame,
     live = job_live_files(jobs, log).drop("group_column")
     tagged = rows.join(live, TABLE + ["file_path"])
     src = F.col("side") == "source"
-    counts = tagged.groupBy("job_id", *ROW_VALUE).agg(
+    values = S.value_columns(rows)
+    counts = tagged.groupBy("job_id", *values).agg(
         F.count(F.when(src, 1)).alias("_s"), F.count(F.when(~src, 1)).alias("_d"))
     diff = counts.where(F.col("_s") != F.col("_d"))
     return diff.select(
         "job_id",
         F.when(F.col("_s") > F.col("_d"), F.lit("source")).otherwise(F.lit("destination"))
          .alias("side"),
-        *ROW_VALUE, F.abs(F.col("_s") - F.col("_d")).cast("bigint").alias("surplus"))
+        *values, F.abs(F.col("_s") - F.col("_d")).cast("bigint").alias("surplus"))
 
 
 def group_content(check_jobs: DataFrame, log: DataFrame, rows: DataFrame,
@@ -231,7 +228,7 @@ def group_content(check_jobs: DataFrame, log: DataFrame, rows: DataFrame,
     key = group_value_by_column(rows, cols)
     tagged = rows.join(job_live_files(jobs, log), TABLE + ["file_path"])
     src = F.col("side") == "source"
-    per_value = tagged.groupBy("job_id", key().alias("group_value"), *ROW_VALUE).agg(
+    per_value = tagged.groupBy("job_id", key().alias("group_value"), *S.value_columns(rows)).agg(
         F.count(F.when(src, 1)).alias("_s"), F.count(F.when(~src, 1)).alias("_d"))
     per_group = per_value.groupBy("job_id", "group_value").agg(
         F.sum("_s").cast("bigint").alias("source_count"),

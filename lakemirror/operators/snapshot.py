@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from lakemirror.operators import delta_log as D
 
 TABLE = D.TABLE
-ROW_VALUE = ["row_id", "date", "device_id", "region", "reading", "status", "note"]
+#: Columns of the stored-rows table that are not data: the table location and the file.
+ROW_LOCATION = TABLE + ["file_path"]
+
+
+def value_columns(rows: DataFrame) -> list[str]:
+    """The data columns of stored rows: every column but the table location and file."""
+    return [c for c in rows.columns if c not in ROW_LOCATION]
 
 
 def live_file_keys(log: DataFrame, as_of: DataFrame | None = None) -> DataFrame:
@@ -49,7 +55,7 @@ def group_row_counts(log: DataFrame, rows: DataFrame, key: str = "date") -> Data
 def duplicate_rows(log: DataFrame, rows: DataFrame) -> DataFrame:
     """Row values stored more than once in a readable table's snapshot, with their copies."""
     snap = snapshot_rows(log, rows)
-    return (snap.groupBy(*TABLE, *ROW_VALUE).agg(F.count(F.lit(1)).alias("copies"))
+    return (snap.groupBy(*TABLE, *value_columns(rows)).agg(F.count(F.lit(1)).alias("copies"))
             .where("copies >= 2"))
 
 

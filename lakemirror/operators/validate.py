@@ -125,3 +125,21 @@ def raise_on_failure(report: DataFrame) -> DataFrame:
         raise ValidationFailed(
             f"table copy {first['job_id']} failed check {first['check_name']}", rows)
     return report
+
+
+def validate_storage(spark, check_jobs: DataFrame, layout, compat: bool = False,
+                     defaults: J.RunDefaults = J.DEFAULTS) -> DataFrame:
+    """``validate_batch`` for tables read straight from storage through ``layout``.
+
+    All commit logs are read in one scan; data files are read only for live files and only in
+    the group columns the checks need, so the scan is as narrow as the count checks.
+    """
+    from lakemirror.sources import delta_dir
+    jobs = J.valid_check_jobs(check_jobs, defaults)
+    sides = J.check_job_sides(jobs).select(*D.TABLE, "group_column").distinct().collect()
+    tables = sorted({(r.account, r.container, r.table_path,
+                      layout.uri(r.account, r.container, r.table_path)) for r in sides})
+    columns = sorted({r.group_column for r in sides})
+    log = delta_dir.read_logs(spark, tables).persist()
+    rows = delta_dir.read_rows(spark, log, tables, columns)
+    return validate_batch(check_jobs, log, rows, compat=compat, defaults=defaults)

@@ -23,8 +23,9 @@ def _rows(spark, root):
 
 def delta_snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
     """Current rows of every readable table: rows of live files only, repeats included."""
-    return S.snapshot_rows(_log(spark, root), _rows(spark, root)).select(
-        *TABLE, "file_path", *S.ROW_VALUE)
+    rows = _rows(spark, root)
+    return S.snapshot_rows(_log(spark, root), rows).select(
+        *TABLE, "file_path", *S.value_columns(rows))
 
 
 def delta_history_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +76,9 @@ def table_size_by_version(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Row values stored more than once in a readable table's snapshot."""
-    return S.duplicate_rows(_log(spark, root), _rows(spark, root)).select(
-        *TABLE, *S.ROW_VALUE, "copies")
+    rows = _rows(spark, root)
+    return S.duplicate_rows(_log(spark, root), rows).select(
+        *TABLE, *S.value_columns(rows), "copies")
 
 
 def partition_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -91,3 +91,109 @@ def read_snapshot(spark: SparkSession, table_uri: str) -> DataFrame:
 def read_history(spark: SparkSession, table_uri: str) -> DataFrame:
     """One row per commit of the table at ``table_uri``."""
     return D.history(read_log(spark, table_uri), readable_only=False).drop(*D.TABLE)
+
+
+def read_logs(spark: SparkSession, tables: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Log lines of many tables in one scan. ``tables``: (account, container, table_path, uri).
+
+    Every commit file is matched back to its table by the folder holding its ``_delta_log``.
+    """
+    if not tables:
+        return spark.createDataFrame([], "account string, container string, table_path string, "
+                                         "version bigint, line_no int, "
+                                         "file_modified_at timestamp, action string")
+    from pyspark.sql.utils import AnalysisException
+    uris = {t[3].rstrip("/") for t in tables}
+    existing = []
+    for u in sorted(uris):
+        try:
+            spark.read.text(f"{u}/_delta_log", pathGlobFilter="*.json").schema
+            existing.append(u)
+        except AnalysisException:
+            continue
+    if not existing:
+        return read_logs(spark, [])
+    files = spark.read.text([f"{u}/_delta_log" for u in existing], wholetext=True,
+                            pathGlobFilter="*.json")
+    path = _decode(F.col("_metadata.file_path"))
+    keys = spark.createDataFrame(
+        [(a, c, p, unquote_root(u).lstrip("/")) for a, c, p, u in tables
+         if u.rstrip("/") in existing],
+        "account string, container string, table_path string, _root string")
+    name = F.element_at(F.split(path, "/"), -1)
+    lines = files.select(
+        F.regexp_replace(F.regexp_replace(path, "/_delta_log/[^/]*$", ""),
+                         "^[A-Za-z][A-Za-z0-9+.-]*:/*|^/+", "").alias("_root"),
+        F.regexp_extract(name, r"^([0-9]+)\.json$", 1).alias("_v"),
+        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "action"))
+    lines = lines.where((F.col("_v") != "") & (F.trim("action") != ""))
+    joined = lines.join(keys, "_root")
+    return joined.select("account", "container", "table_path",
+                         F.col("_v").cast("bigint").alias("version"),
+                         F.col("line_no").cast("int").alias("line_no"), "file_modified_at",
+                         "action")
+
+
+def unquote_root(uri: str) -> str:
+    """The path part of a table URI as it appears, decoded, in Spark's file metadata."""
+    from urllib.parse import unquote
+    return unquote(uri.split("://", 1)[-1]).rstrip("/")
+
+
+def read_rows(spark: SparkSession, log: DataFrame, tables: list[tuple[str, str, str, str]],
+              columns: list[str]) -> DataFrame:
+    """Stored rows of the live files of each table, in the layout of the ``table_rows`` table
+    but holding only ``columns`` (as text; NULL where a table lacks one).
+
+    Only live files are read. Their paths reach the driver, as for any file scan Spark plans.
+    """
+    schema = ", ".join(["account string", "container string", "table_path string",
+                        "file_path string"] + [f"`{c}` string" for c in columns])
+    live = D.live_files(log, readable_only=False).select(*D.TABLE, "path", "partition_values")
+    meta = {(r.account, r.container, r.table_path): r for r in D.latest_metadata(log).collect()}
+    frames = []
+    for account, container, table_path, uri in tables:
+        m = meta.get((account, container, table_path))
+        if m is None:
+            continue
+        table_schema = _schema_from(m.schema_string)
+        partitions = list(m.partition_columns or [])
+        files = (live.where((F.col("account") == account) & (F.col("container") == container)
+                            & (F.col("table_path") == table_path))
+                 .select("path", "partition_values"))
+        paths = [r.path for r in files.select("path").collect()]
+        if not paths:
+            continue
+        from urllib.parse import unquote
+        base = uri.rstrip("/")
+        data_schema = T.StructType([f for f in table_schema.fields if f.name not in partitions])
+        data_cols = [c for c in columns if c in data_schema.names]
+        data = (spark.read.schema(data_schema).parquet(*[f"{base}/{unquote(p)}" for p in paths])
+                .select(*data_cols, F.col("_metadata.file_path").alias("_fp")))
+        root = unquote_root(uri) + "/"
+        full = _decode(F.col("_fp"))
+        data = data.withColumn("_file", F.substring(full, F.locate(root, full) + len(root),
+                                                    1 << 30))
+        keyed = files.select(F.col("path").alias("file_path"), _decode(F.col("path"))
+                             .alias("_file"), "partition_values")
+        rows = data.join(F.broadcast(keyed) if len(paths) < 100_000 else keyed, "_file")
+        out = [F.lit(account).alias("account"), F.lit(container).alias("container"),
+               F.lit(table_path).alias("table_path"), "file_path"]
+        for c in columns:
+            if c in partitions:
+                out.append(F.col("partition_values").getItem(c).alias(c))
+            elif c in data_cols:
+                types = dict(data.dtypes)
+                value = (F.date_format(F.col(c), "yyyy-MM-dd") if types[c] == "date"
+                         else F.col(c).cast("string"))
+                out.append(value.alias(c))
+            else:
+                out.append(F.lit(None).cast("string").alias(c))
+        frames.append(rows.select(*out))
+    if not frames:
+        return spark.createDataFrame([], schema)
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result
