@@ -49,29 +49,36 @@ def plan_location(spark: SparkSession, src_uri: str, dst_uri: str) -> DataFrame:
 
 def sync_location(spark: SparkSession, src_uri: str, dst_uri: str, results_path: str,
                   tasks: int | None = None) -> JobResult:
-    """Sync one location pair; results are stored under ``results_path``, one folder a phase."""
+    """Sync one location pair; results are stored under ``results_path``, one folder a phase.
+
+    Phases with nothing to copy are skipped without starting a Spark job for them.
+    """
     plan = plan_location(spark, src_uri, dst_uri).persist()
-    phased = SY.copy_phases(plan.withColumn("job_id", F.lit(0))).join(
-        plan.select("rel_path", "action", "source_bytes"), "rel_path")
-    data = CP.store_results(CP.copy_files(phased.where("phase = 1"), src_uri, dst_uri, tasks),
-                            f"{results_path}/phase=1")
-    parts = [data]
-    if data.where(F.col("outcome") == "failed").isEmpty():
-        # Commits in version order from one task: a reader listing the log never sees a later
-        # commit without the earlier ones.
-        log = phased.where("phase = 2")
-        log_results = CP.store_results(
-            CP.copy_files(log, src_uri, dst_uri, tasks=1, threads=1,
-                          order_by=["log_version", "rel_path"]),
-            f"{results_path}/phase=2")
-        parts.append(log_results)
-        if log_results.where(F.col("outcome") == "failed").isEmpty():
-            pointer = phased.where("phase = 3")
-            parts.append(CP.store_results(CP.copy_files(pointer, src_uri, dst_uri, tasks=1),
-                                          f"{results_path}/phase=3"))
-    results = parts[0]
-    for p in parts[1:]:
-        results = results.unionByName(p)
+    phased = (SY.copy_phases(plan.withColumn("job_id", F.lit(0)))
+              .join(plan.select("rel_path", "action", "source_bytes"), "rel_path").persist())
+    pending = {r.phase: r.n for r in phased.groupBy("phase").agg(F.count(F.lit(1)).alias("n"))
+               .collect()}
+    parts = []
+
+    def run(phase, **kw):
+        if not pending.get(phase):
+            return True
+        stored = CP.store_results(
+            CP.copy_files(phased.where(F.col("phase") == phase), src_uri, dst_uri, **kw),
+            f"{results_path}/phase={phase}")
+        parts.append(stored)
+        return stored.where(F.col("outcome") == "failed").isEmpty()
+
+    # Commits in version order from one task: a reader listing the log never sees a later
+    # commit without the earlier ones; the pointer to the last checkpoint comes last.
+    if run(1, tasks=tasks) and run(2, tasks=1, threads=1, order_by=["log_version", "rel_path"]):
+        run(3, tasks=1)
+    if parts:
+        results = parts[0]
+        for p in parts[1:]:
+            results = results.unionByName(p)
+    else:
+        results = spark.createDataFrame([], CP.RESULT_SCHEMA)
     return JobResult(0, plan, results, CP.summarize(results, plan))
 
 

@@ -85,22 +85,25 @@ def list_tree(spark: SparkSession, root_uri: str, min_dirs: int | None = None,
     many directories the level-by-level expansion aims for before listing the rest recursively.
     """
     min_dirs = min_dirs or 2 * spark.sparkContext.defaultParallelism
-    frontier = spark.createDataFrame([("",)], "dir string")
+    frontier = spark.createDataFrame([("",)], "dir string").coalesce(1)
+    width = 1
     files = []
     for _level in range(max_levels):
-        listed = (frontier.repartition(max(1, min_dirs))
+        listed = (frontier.repartition(max(1, min(width, min_dirs)))
                   .mapInArrow(_lister(root_uri, recursive=False), LISTING_SCHEMA)
                   .persist(StorageLevel.MEMORY_AND_DISK))
         files.append(listed.where(~F.col("is_dir")))
         frontier = listed.where(F.col("is_dir")).select(F.col("rel_path").alias("dir"))
-        if frontier.count() >= min_dirs or frontier.isEmpty():
+        width = frontier.count()
+        if width == 0 or width >= min_dirs:
             break
-    rest = (frontier.repartition(max(1, min_dirs))
-            .mapInArrow(_lister(root_uri, recursive=True), LISTING_SCHEMA)
-            .where(~F.col("is_dir")))
-    out = rest
+    out = None
+    if width:
+        out = (frontier.repartition(max(1, min(width, 4 * min_dirs)))
+               .mapInArrow(_lister(root_uri, recursive=True), LISTING_SCHEMA)
+               .where(~F.col("is_dir")))
     for part in files:
-        out = out.unionByName(part)
+        out = part if out is None else out.unionByName(part)
     return out.select("rel_path", "size_bytes", "modified_at")
 
 
