@@ -51,11 +51,15 @@ def sync_location(spark: SparkSession, src_uri: str, dst_uri: str, results_path:
                   tasks: int | None = None) -> JobResult:
     """Sync one location pair; results are stored under ``results_path``, one folder a phase.
 
-    Phases with nothing to copy are skipped without starting a Spark job for them.
+    Phases with nothing to copy are skipped without starting a Spark job for them. The plan is
+    checkpointed to the shared checkpoint folder first: should an executor be lost, Spark reads
+    the plan back instead of listing storage again and possibly planning something different.
     """
-    plan = plan_location(spark, src_uri, dst_uri).persist()
+    from lakemirror.session import checkpoint_root
+    checkpoint_root(spark)
+    plan = plan_location(spark, src_uri, dst_uri).checkpoint()
     phased = (SY.copy_phases(plan.withColumn("job_id", F.lit(0)))
-              .join(plan.select("rel_path", "action", "source_bytes"), "rel_path").persist())
+              .join(plan.select("rel_path", "action", "source_bytes"), "rel_path"))
     pending = {r.phase: r.n for r in phased.groupBy("phase").agg(F.count(F.lit(1)).alias("n"))
                .collect()}
     parts = []

@@ -129,3 +129,19 @@ def test_duration_model_quality(spark, scale):
     assert median <= 0.10, median
     ids = [r.event_id for r in rows]
     assert len(ids) == len(set(ids))
+
+
+def test_pending_copy_forecast_agrees_with_the_plan(spark):
+    root = data_dir("sf0.01")
+    got = {r.job_id: r for r in transfers.pending_copy_forecast(spark, root).collect()}
+    plan = copying.sync_plan(spark, root).where(
+        F.col("action").isin("copy_new", "copy_newer", "copy_resized")).collect()
+    per = {}
+    for r in plan:
+        n, b = per.get(r.job_id, (0, 0))
+        per[r.job_id] = (n + 1, b + (r.source_bytes or 0))
+    for job, row in got.items():
+        assert (row.pending_files, row.pending_bytes) == per.get(job, (0, 0))
+        assert row.predicted_copy_seconds >= 0
+        if row.pending_files:
+            assert row.predicted_copy_seconds >= row.longest_file_seconds > 0
