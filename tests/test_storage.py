@@ -173,3 +173,30 @@ def test_delta_snapshot_from_storage(spark, tmp_path):
     os.remove(os.path.join(root, "_delta_log", f"{1:020d}.json"))
     with pytest.raises(delta_dir.UnreadableTable):
         delta_dir.read_snapshot(spark, root)
+
+
+def test_sync_then_validate_passes(spark, tmp_path):
+    from lakemirror.operators import validate as V
+    base = str(tmp_path / "lake")
+    layout = StorageLayout(template=base + "/{account}/{container}/{path}")
+    src = os.path.join(base, "src", "c", "sales")
+    write_delta_table(spark, src, [
+        ("WRITE", [("007", [1, 2]), ("a b+c", [3])], []),
+        ("WRITE", [("eu", [4, 5, 6])], []),
+        ("DELETE", [], ["region=eu/part-1-0.parquet"]),
+    ])
+    import shutil
+    shutil.rmtree(os.path.join(src, "_tmp"))
+    dst = os.path.join(base, "dst", "c", "sales")
+    res = SR.sync_location(spark, src, dst, str(tmp_path / "results"))
+    assert res.summary.first().files_failed == 0
+    jobs = spark.createDataFrame(
+        [(1, "b", 1, "src", "dst", "c", None, "sales", None, "region")], SCHEMAS["check_jobs"])
+    report = V.validate_storage(spark, jobs, layout).collect()
+    assert {r.check_name for r in report} == {"total_rows", "rows_per_group", "history"}
+    assert all(r.passed for r in report), report
+    # Removing the replica's newest commit makes it lag: history and counts now fail.
+    os.remove(os.path.join(dst, "_delta_log", f"{2:020d}.json"))
+    failed = {r.check_name for r in V.validate_storage(spark, jobs, layout).collect()
+              if not r.passed}
+    assert failed == {"total_rows", "rows_per_group", "history"}
