@@ -62,9 +62,36 @@ ACTION_SCHEMA = T.StructType([
 HISTORY_FIELDS = ("timestamp", "operation", "operationParameters", "operationMetrics")
 
 
+CHECKPOINT_FLAG = "from_checkpoint"
+
+
+def has_checkpoints(log: DataFrame) -> bool:
+    """Whether the log lines carry a ``from_checkpoint`` flag (read from storage, where
+    Parquet checkpoints become lines with negative line numbers)."""
+    return CHECKPOINT_FLAG in log.columns
+
+
 def distinct_lines(log: DataFrame) -> DataFrame:
-    """Repeated lines (same table, version and line) count once."""
-    return log.dropDuplicates(LINE_KEY)
+    """Repeated lines (same table, version and line) count once. When the lines include
+    checkpoints, a table's lines older than its newest checkpoint are dropped: the checkpoint
+    already holds their effect, and the commits before it may have been cleaned up."""
+    d = log.dropDuplicates(LINE_KEY)
+    if has_checkpoints(d):
+        base = (d.where(F.col(CHECKPOINT_FLAG)).groupBy(*TABLE)
+                .agg(F.max("version").alias("_base")))
+        d = (d.join(base, TABLE, "left")
+             .where(F.col("_base").isNull() | (F.col("version") >= F.col("_base")))
+             .drop("_base"))
+    return d
+
+
+def _base_version(log: DataFrame) -> Column:
+    """Aggregate: the version a table's log must run from without a gap: its checkpoint's,
+    else 0."""
+    if has_checkpoints(log):
+        return F.coalesce(F.min(F.when(F.col(CHECKPOINT_FLAG), F.col("version"))),
+                          F.lit(0).cast("bigint"))
+    return F.lit(0).cast("bigint")
 
 
 def parse(log: DataFrame) -> DataFrame:
@@ -80,9 +107,10 @@ def table_state(log: DataFrame) -> DataFrame:
         F.countDistinct("version").alias("commits"),
         F.max("a.protocol.minReaderVersion").alias("reader_version"),
         F.max(F.struct("version", "file_modified_at")).alias("_last"),
+        _base_version(parsed).alias("_base"),
     ).select(
         *TABLE, "latest_version", "commits",
-        (F.col("commits") != F.col("latest_version") + 1).alias("has_gap"),
+        (F.col("commits") != F.col("latest_version") - F.col("_base") + 1).alias("has_gap"),
         F.col("reader_version").cast("int").alias("reader_version"),
         F.col("_last.file_modified_at").alias("last_commit_at"))
 
@@ -261,11 +289,13 @@ def size_by_version(log: DataFrame) -> DataFrame:
 
 def gaps(log: DataFrame) -> DataFrame:
     """Every version between 0 and each table's latest that has no line."""
-    versions = distinct_lines(log).select(*TABLE, "version").distinct()
-    latest = versions.groupBy(*TABLE).agg(F.max("version").alias("latest"))
-    # Each table's expected versions, generated from its own latest version; tables are many
-    # and small, so this stays proportional to the log.
-    expected = latest.select(*TABLE, F.explode(F.sequence(F.lit(0).cast("bigint"),
+    lines = distinct_lines(log)
+    versions = lines.select(*TABLE, "version").distinct()
+    latest = lines.groupBy(*TABLE).agg(F.max("version").alias("latest"),
+                                       _base_version(lines).alias("base"))
+    # Each table's expected versions, generated from its own range; tables are many and
+    # their logs small, so this stays proportional to the log.
+    expected = latest.select(*TABLE, F.explode(F.sequence(F.col("base"),
                                                           F.col("latest"))).alias("version"))
     return (expected.join(versions, TABLE + ["version"], "left_anti")
             .select(*TABLE, F.col("version").alias("missing_version")))

@@ -6,8 +6,9 @@ log operators then apply unchanged. The snapshot reads the live data files as Pa
 table's own schema and takes partition values from the add actions, so values such as ``007``
 or ``a b+c`` stay strings instead of being re-inferred from folder names.
 
-Checkpoints are not read: a table whose log starts after version 0 has a gap and is reported
-as unreadable, never read partially.
+Parquet checkpoints are read too: their rows become log lines of the checkpoint's version,
+flagged ``from_checkpoint``, and the log replay then starts from the newest checkpoint, so tables
+whose early commits were cleaned up still read correctly.
 """
 
 from __future__ import annotations
@@ -21,22 +22,62 @@ from pyspark.sql import types as T
 from lakemirror.operators import delta_log as D
 
 
-def read_log(spark: SparkSession, table_uri: str, account: str = "", container: str = "",
-             table_path: str | None = None) -> DataFrame:
-    """Log lines of the table at ``table_uri`` in the ``delta_log`` layout."""
-    table_path = table_uri if table_path is None else table_path
-    files = spark.read.text(f"{table_uri.rstrip('/')}/_delta_log", wholetext=True,
-                            pathGlobFilter="*.json")
+ACTION_COLUMNS = ("protocol", "metaData", "add", "remove", "txn")
+
+
+def _checkpoint_lines(spark: SparkSession, log_dirs: list[str]) -> DataFrame | None:
+    """Actions of Parquet checkpoints (``<version>.checkpoint[.<part>.<parts>].parquet``) as log
+    lines: one JSON action per row, ``line_no`` negative and unique, ``from_checkpoint`` true."""
+    from pyspark.sql.utils import AnalysisException
+    try:
+        cp = spark.read.parquet(*log_dirs, pathGlobFilter="*.checkpoint*.parquet")
+    except AnalysisException:
+        return None
+    kinds = [c for c in ACTION_COLUMNS if c in cp.columns]
+    if not kinds:
+        return None
+    action = F.coalesce(*[F.when(F.col(k).isNotNull(),
+                                 F.to_json(F.struct(F.col(k).alias(k)))) for k in kinds])
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    return cp.select(
+        _decode(F.col("_metadata.file_path")).alias("_path"),
+        F.regexp_extract(name, r"^([0-9]+)\.checkpoint", 1).alias("_v"),
+        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        (-1 - F.monotonically_increasing_id()).alias("line_no"),
+        action.alias("action"), F.lit(True).alias(D.CHECKPOINT_FLAG)
+    ).where(F.col("action").isNotNull() & (F.col("_v") != ""))
+
+
+def _commit_lines(spark: SparkSession, log_dirs: list[str]) -> DataFrame:
+    files = spark.read.text(log_dirs, wholetext=True, pathGlobFilter="*.json")
     name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
     lines = files.select(
+        _decode(F.col("_metadata.file_path")).alias("_path"),
         F.regexp_extract(name, r"^([0-9]+)\.json$", 1).alias("_v"),
         F.col("_metadata.file_modification_time").alias("file_modified_at"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "action"))
     return (lines.where((F.col("_v") != "") & (F.trim("action") != ""))
-            .select(F.lit(account).alias("account"), F.lit(container).alias("container"),
-                    F.lit(table_path).alias("table_path"),
-                    F.col("_v").cast("bigint").alias("version"),
-                    F.col("line_no").cast("int").alias("line_no"), "file_modified_at", "action"))
+            .withColumn("line_no", F.col("line_no").cast("bigint"))
+            .withColumn(D.CHECKPOINT_FLAG, F.lit(False)))
+
+
+def _all_lines(spark: SparkSession, log_dirs: list[str]) -> DataFrame:
+    lines = _commit_lines(spark, log_dirs)
+    cp = _checkpoint_lines(spark, log_dirs)
+    if cp is not None:
+        lines = lines.unionByName(cp)
+    return lines.withColumn("version", F.col("_v").cast("bigint")).drop("_v")
+
+
+def read_log(spark: SparkSession, table_uri: str, account: str = "", container: str = "",
+             table_path: str | None = None) -> DataFrame:
+    """Log lines of the table at ``table_uri`` in the ``delta_log`` layout, checkpoints
+    included (flagged ``from_checkpoint``)."""
+    table_path = table_uri if table_path is None else table_path
+    lines = _all_lines(spark, [f"{table_uri.rstrip('/')}/_delta_log"])
+    return lines.select(F.lit(account).alias("account"), F.lit(container).alias("container"),
+                        F.lit(table_path).alias("table_path"), "version", "line_no",
+                        "file_modified_at", "action", D.CHECKPOINT_FLAG)
 
 
 class UnreadableTable(RuntimeError):
@@ -100,8 +141,9 @@ def read_logs(spark: SparkSession, tables: list[tuple[str, str, str, str]]) -> D
     """
     if not tables:
         return spark.createDataFrame([], "account string, container string, table_path string, "
-                                         "version bigint, line_no int, "
-                                         "file_modified_at timestamp, action string")
+                                         "version bigint, line_no bigint, "
+                                         "file_modified_at timestamp, action string, "
+                                         f"{D.CHECKPOINT_FLAG} boolean")
     from pyspark.sql.utils import AnalysisException
     uris = {t[3].rstrip("/") for t in tables}
     existing = []
@@ -113,26 +155,17 @@ def read_logs(spark: SparkSession, tables: list[tuple[str, str, str, str]]) -> D
             continue
     if not existing:
         return read_logs(spark, [])
-    files = spark.read.text([f"{u}/_delta_log" for u in existing], wholetext=True,
-                            pathGlobFilter="*.json")
-    path = _decode(F.col("_metadata.file_path"))
+    lines = _all_lines(spark, [f"{u}/_delta_log" for u in existing])
     keys = spark.createDataFrame(
         [(a, c, p, unquote_root(u).lstrip("/")) for a, c, p, u in tables
          if u.rstrip("/") in existing],
         "account string, container string, table_path string, _root string")
-    name = F.element_at(F.split(path, "/"), -1)
-    lines = files.select(
-        F.regexp_replace(F.regexp_replace(path, "/_delta_log/[^/]*$", ""),
-                         "^[A-Za-z][A-Za-z0-9+.-]*:/*|^/+", "").alias("_root"),
-        F.regexp_extract(name, r"^([0-9]+)\.json$", 1).alias("_v"),
-        F.col("_metadata.file_modification_time").alias("file_modified_at"),
-        F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "action"))
-    lines = lines.where((F.col("_v") != "") & (F.trim("action") != ""))
+    lines = lines.withColumn("_root", F.regexp_replace(
+        F.regexp_replace(F.col("_path"), "/_delta_log/[^/]*$", ""),
+        "^[A-Za-z][A-Za-z0-9+.-]*:/*|^/+", ""))
     joined = lines.join(keys, "_root")
-    return joined.select("account", "container", "table_path",
-                         F.col("_v").cast("bigint").alias("version"),
-                         F.col("line_no").cast("int").alias("line_no"), "file_modified_at",
-                         "action")
+    return joined.select("account", "container", "table_path", "version", "line_no",
+                         "file_modified_at", "action", D.CHECKPOINT_FLAG)
 
 
 def unquote_root(uri: str) -> str:

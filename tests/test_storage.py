@@ -200,3 +200,53 @@ def test_sync_then_validate_passes(spark, tmp_path):
     failed = {r.check_name for r in V.validate_storage(spark, jobs, layout).collect()
               if not r.passed}
     assert failed == {"total_rows", "rows_per_group", "history"}
+
+
+def write_checkpoint(spark, root, version, log_lines):
+    """A Parquet checkpoint at ``version`` holding the live state of ``log_lines``."""
+    from lakemirror.operators import delta_log as D
+    state = D.parse(log_lines)
+    live = D.live_files(log_lines, readable_only=False).collect()
+    meta = state.where("a.metaData IS NOT NULL").orderBy(F.desc("version")).first()
+    proto = state.where("a.protocol IS NOT NULL").orderBy(F.desc("version")).first()
+    rows = [(proto.a.protocol.asDict(), None, None)]
+    m = meta.a.metaData
+    rows.append((None, {"id": m.id, "schemaString": m.schemaString,
+                        "partitionColumns": list(m.partitionColumns), "configuration": {}}, None))
+    for f in live:
+        rows.append((None, None, {"path": f.path, "partitionValues": dict(f.partition_values),
+                                  "size": f.size_bytes, "modificationTime": 1,
+                                  "dataChange": False}))
+    schema = ("protocol struct<minReaderVersion:int,minWriterVersion:int,"
+              "readerFeatures:array<string>,writerFeatures:array<string>>, "
+              "metaData struct<id:string,schemaString:string,partitionColumns:array<string>,"
+              "configuration:map<string,string>>, "
+              "add struct<path:string,partitionValues:map<string,string>,size:bigint,"
+              "modificationTime:bigint,dataChange:boolean>")
+    tmp = os.path.join(root, "_tmp", "checkpoint")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
+    (part,) = [f for f in os.listdir(tmp) if f.endswith(".parquet")]
+    os.replace(os.path.join(tmp, part),
+               os.path.join(root, "_delta_log", f"{version:020d}.checkpoint.parquet"))
+
+
+def test_snapshot_starts_from_a_checkpoint(spark, tmp_path):
+    root = str(tmp_path / "table")
+    write_delta_table(spark, root, [
+        ("WRITE", [("007", [1, 2]), ("a b+c", [3])], []),
+        ("WRITE", [("eu", [4, 5])], []),
+        ("DELETE", [], ["region=eu/part-1-0.parquet"]),
+        ("WRITE", [("apac", [6])], []),
+    ])
+    before = sorted((r.id, r.region) for r in delta_dir.read_snapshot(spark, root).collect())
+    write_checkpoint(spark, root, 2, delta_dir.read_log(spark, root).where("version <= 2"))
+    for v in (0, 1):
+        os.remove(os.path.join(root, "_delta_log", f"{v:020d}.json"))
+    after = sorted((r.id, r.region) for r in delta_dir.read_snapshot(spark, root).collect())
+    assert after == before == [(1, "007"), (2, "007"), (3, "a b+c"), (6, "apac")]
+    versions = sorted(r.version for r in delta_dir.read_history(spark, root).collect())
+    assert versions == [2, 3]
+    # Without the checkpoint the same log has a gap and cannot be read.
+    os.remove(os.path.join(root, "_delta_log", f"{2:020d}.checkpoint.parquet"))
+    with pytest.raises(delta_dir.UnreadableTable):
+        delta_dir.read_snapshot(spark, root)
