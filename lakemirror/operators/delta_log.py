@@ -71,10 +71,38 @@ def has_checkpoints(log: DataFrame) -> bool:
     return CHECKPOINT_FLAG in log.columns
 
 
+def _memo(log: DataFrame, key, build):
+    """Frames derived from one log DataFrame are built once and shared by every check that
+    needs them, so a query combining several checks has one copy of each subplan (which Spark
+    then computes once). After :func:`materialize`, each is also checkpointed when first built.
+    """
+    cache = log.__dict__.setdefault("_lakemirror_derived", {})
+    if key not in cache:
+        df = build()
+        if cache.get("_materialize"):
+            df = df.checkpoint()
+        cache[key] = df
+    return cache[key]
+
+
+def materialize(log: DataFrame) -> DataFrame:
+    """Checkpoint the parsed log and each frame derived from it, the first time it is built, to
+    the shared checkpoint folder: later uses read the stored rows instead of re-deriving them,
+    and their lineage no longer reaches back to the log files."""
+    from lakemirror.session import checkpoint_root
+    checkpoint_root(log.sparkSession)
+    log.__dict__.setdefault("_lakemirror_derived", {})["_materialize"] = True
+    return log
+
+
 def distinct_lines(log: DataFrame) -> DataFrame:
     """Repeated lines (same table, version and line) count once. When the lines include
     checkpoints, a table's lines older than its newest checkpoint are dropped: the checkpoint
     already holds their effect, and the commits before it may have been cleaned up."""
+    return _memo(log, "lines", lambda: _distinct_lines(log))
+
+
+def _distinct_lines(log: DataFrame) -> DataFrame:
     d = log.dropDuplicates(LINE_KEY)
     if has_checkpoints(d):
         base = (d.where(F.col(CHECKPOINT_FLAG)).groupBy(*TABLE)
@@ -96,11 +124,16 @@ def _base_version(log: DataFrame) -> Column:
 
 def parse(log: DataFrame) -> DataFrame:
     """Distinct log lines with the action parsed into ``a`` (one struct field per action kind)."""
-    return distinct_lines(log).withColumn("a", F.from_json("action", ACTION_SCHEMA))
+    return _memo(log, "parsed", lambda: distinct_lines(log).withColumn(
+        "a", F.from_json("action", ACTION_SCHEMA)))
 
 
 def table_state(log: DataFrame) -> DataFrame:
     """One row per table: latest_version, commits, has_gap, reader_version, last_commit_at."""
+    return _memo(log, "state", lambda: _table_state(log))
+
+
+def _table_state(log: DataFrame) -> DataFrame:
     parsed = parse(log)
     return parsed.groupBy(*TABLE).agg(
         F.max("version").alias("latest_version"),
@@ -127,9 +160,11 @@ def version_state(log: DataFrame) -> DataFrame:
 def readable_tables(log: DataFrame) -> DataFrame:
     """Keys of tables that can be read: versions 0..latest all present and no protocol action
     requiring a reader version above 1."""
-    s = table_state(log)
-    ok = (~F.col("has_gap")) & (F.coalesce(F.col("reader_version"), F.lit(1)) <= 1)
-    return s.where(ok).select(*TABLE, "latest_version")
+    def build():
+        s = table_state(log)
+        ok = (~F.col("has_gap")) & (F.coalesce(F.col("reader_version"), F.lit(1)) <= 1)
+        return s.where(ok).select(*TABLE, "latest_version")
+    return _memo(log, "readable", build)
 
 
 def file_actions(parsed: DataFrame) -> DataFrame:
@@ -168,6 +203,13 @@ def live_files(log: DataFrame, partition_column: str = "region", readable_only:
     which reads the table as it was then. ``partition_value`` is the winning add's value for
     ``partition_column``; JSON null and absent both give NULL.
     """
+    if as_of is None:
+        return _memo(log, ("live", partition_column, readable_only),
+                     lambda: _live_files(log, partition_column, readable_only, None))
+    return _live_files(log, partition_column, readable_only, as_of)
+
+
+def _live_files(log, partition_column, readable_only, as_of):
     parsed = parse(log)
     latest = _latest_file_actions(parsed, as_of).where("w.is_add")
     out = latest.select(
@@ -191,6 +233,10 @@ def removed_paths(log: DataFrame) -> DataFrame:
 
 def latest_metadata(log: DataFrame) -> DataFrame:
     """Each table's metaData action with the greatest (version, line_no)."""
+    return _memo(log, "metadata", lambda: _latest_metadata(log))
+
+
+def _latest_metadata(log: DataFrame) -> DataFrame:
     parsed = parse(log)
     m = (parsed.where(F.col("a.metaData").isNotNull())
          .groupBy(*TABLE).agg(F.max_by(F.col("a.metaData"), F.struct("version", "line_no"))
@@ -211,6 +257,10 @@ def history(log: DataFrame, readable_only: bool = True) -> DataFrame:
     ``operationParameters`` and ``operationMetrics`` as string maps (NULL when absent) and
     ``extra``, a map of every other commitInfo field, so those still take part in comparisons.
     """
+    return _memo(log, ("history", readable_only), lambda: _history(log, readable_only))
+
+
+def _history(log: DataFrame, readable_only: bool) -> DataFrame:
     ci = _commit_info(parse(log))
     # One commitInfo per commit; should a commit file hold two, the last line is taken.
     per_version = ci.groupBy(*TABLE, "version").agg(

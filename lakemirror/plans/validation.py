@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.operators import compare as C
+from lakemirror.operators import delta_log as D
 from lakemirror.operators import status as ST
 from lakemirror.operators import validate as V
 from lakemirror.sources.tables import read_table
@@ -14,9 +15,13 @@ GROUP_COLUMNS = ["job_id", "group_value", "source_count", "destination_count", "
 HISTORY_COLUMNS = C.HISTORY_COLUMNS
 
 
-def _inputs(spark, root):
-    return (read_table(spark, root, "check_jobs"), read_table(spark, root, "delta_log"),
-            read_table(spark, root, "table_rows"))
+def _inputs(spark, root, materialized: bool = True):
+    """Check jobs, commit log and stored rows. The log's derived frames are checkpointed when
+    first built: the checks share them, and each is computed once."""
+    log = read_table(spark, root, "delta_log")
+    if materialized:
+        log = D.materialize(log)
+    return read_table(spark, root, "check_jobs"), log, read_table(spark, root, "table_rows")
 
 
 def total_row_check(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +80,7 @@ def group_content_mismatches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _jobs_log(spark, root):
-    return read_table(spark, root, "check_jobs"), read_table(spark, root, "delta_log")
+    return read_table(spark, root, "check_jobs"), D.materialize(read_table(spark, root, "delta_log"))
 
 
 def history_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -155,4 +160,4 @@ def migration_status_board(spark: SparkSession, root: str) -> DataFrame:
          ("copy_jobs", "check_jobs", "file_listings", "transfer_events", "delta_log",
           "table_rows")}
     return ST.status_board(t["copy_jobs"], t["check_jobs"], t["file_listings"],
-                           t["transfer_events"], t["delta_log"], t["table_rows"])
+                           t["transfer_events"], D.materialize(t["delta_log"]), t["table_rows"])
