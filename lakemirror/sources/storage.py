@@ -21,9 +21,11 @@ LISTING_SCHEMA = "rel_path string, is_dir boolean, size_bytes bigint, modified_a
 
 @dataclass(frozen=True)
 class StorageLayout:
-    """How a location (account, container, path) maps to a URI."""
+    """How a location (account, container, path) maps to a URI: ``template`` names the three
+    parts, e.g. ``"hdfs://lake/{account}/{container}/{path}"``; any filesystem PyArrow and
+    Spark can both open works."""
 
-    template: str = "abfss://{container}@{account}.dfs.core.windows.net/{path}"
+    template: str
 
     def uri(self, account: str, container: str, path: str) -> str:
         return self.template.format(account=account, container=container, path=path).rstrip("/")

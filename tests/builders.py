@@ -1,4 +1,5 @@
-"""Small hand-made inputs: Delta logs, stored rows and check jobs."""
+"""Small hand-made inputs: Delta logs, stored rows and check jobs. All of it is made up for the
+tests."""
 
 from __future__ import annotations
 
