@@ -53,3 +53,42 @@ def status_board(copy_jobs: DataFrame, check_jobs: DataFrame, listings: DataFram
             .select("job_id", "last_run_id", "last_run_status",
                     F.coalesce("pending_files", F.lit(0)).cast("bigint").alias("pending_files"),
                     "check_passed"))
+
+
+def unvalidated_tables(copy_jobs: DataFrame, check_jobs: DataFrame, listings: DataFrame,
+                       defaults: J.RunDefaults = J.DEFAULTS) -> DataFrame:
+    """Delta tables that copy jobs copy but no valid table check covers.
+
+    A table is found by its ``_delta_log`` folder in the current listing of a job's source, at
+    the job's root or anywhere below it; its replica sits at the same relative path under the
+    job's destination. Only log entries are scanned for, and the tables found are few, so the
+    checks are matched with a join on the small table list.
+    """
+    from lakemirror.operators.listings import current_files
+    jobs = J.valid_copy_jobs(copy_jobs, defaults)
+    logs = (current_files(listings, dedupe=False)
+            .where(F.col("rel_path").startswith("_delta_log/")
+                   | F.col("rel_path").contains("/_delta_log/"))
+            .select("account", "container", "root_path",
+                    F.regexp_replace("rel_path", r"/?_delta_log/.*$", "").alias("sub"))
+            .distinct())
+    src = jobs.select("job_id", F.col("src_account").alias("account"),
+                      F.col("src_container").alias("container"),
+                      F.col("src_path").alias("root_path"), "dst_account", "dst_container",
+                      "dst_path")
+    def under(base, sub):
+        return F.when(sub == "", base).otherwise(F.concat_ws("/", base, sub))
+    tables = logs.join(src, ["account", "container", "root_path"]).select(
+        "job_id", F.col("account").alias("src_account"), F.col("container").alias("src_container"),
+        under(F.col("root_path"), F.col("sub")).alias("src_table_path"), "dst_account",
+        "dst_container", under(F.col("dst_path"), F.col("sub")).alias("dst_table_path"))
+    checks = J.valid_check_jobs(check_jobs, defaults).select(
+        F.col("source_account").alias("src_account"),
+        F.trim("source_container").alias("src_container"),
+        clean_path(F.col("source_directory")).alias("src_table_path"),
+        F.col("destination_account").alias("dst_account"),
+        F.trim("destination_container").alias("dst_container"),
+        clean_path(F.col("destination_directory")).alias("dst_table_path"))
+    keys = ["src_account", "src_container", "src_table_path", "dst_account", "dst_container",
+            "dst_table_path"]
+    return tables.join(checks, keys, "left_anti").select("job_id", *keys)

@@ -161,3 +161,10 @@ def migration_status_board(spark: SparkSession, root: str) -> DataFrame:
           "table_rows")}
     return ST.status_board(t["copy_jobs"], t["check_jobs"], t["file_listings"],
                            t["transfer_events"], D.materialize(t["delta_log"]), t["table_rows"])
+
+
+def unvalidated_table_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Delta tables inside copy jobs that no valid table check covers."""
+    return ST.unvalidated_tables(read_table(spark, root, "copy_jobs"),
+                                 read_table(spark, root, "check_jobs"),
+                                 read_table(spark, root, "file_listings"))
