@@ -192,3 +192,69 @@ def restart_plan(copy_jobs: DataFrame, listings: DataFrame, events: DataFrame,
             .select("job_id", "rel_path", F.col("_l.outcome").alias("last_outcome")))
     return plan.join(last, ["job_id", "rel_path"], "left").select(
         "job_id", "rel_path", "action", "source_bytes", "last_outcome")
+
+
+def _prefixes(path):
+    """Proper '/'-prefixes of a path, plus '' for the container root when the path is not ''."""
+    parts = F.split(path, "/")
+    n = F.size(parts)
+    return F.when(path == "", F.array().cast("array<string>")).otherwise(
+        F.transform(F.sequence(F.lit(0), n - 1),
+                    lambda k: F.when(k == 0, F.lit("")).otherwise(
+                        F.array_join(F.slice(parts, 1, k), "/"))))
+
+
+def destination_conflicts(copy_jobs: DataFrame, defaults: J.RunDefaults = J.DEFAULTS
+                          ) -> DataFrame:
+    """Per valid copy job with a conflict: other jobs writing the same destination
+    (``shared_destination``), writing inside it or above it (``nested_destinations``), and
+    reading a source that overlaps it (``overlapping_sources``: equal, inside or above).
+
+    Overlaps are counted through the path prefixes of every location, one row per (job,
+    prefix), joined with per-location counts; no pairs of jobs are formed, so a destination that
+    many jobs share costs no more than one that one job uses.
+    """
+    jobs = J.valid_copy_jobs(copy_jobs, defaults)
+    key = ["account", "container", "path"]
+
+    def located(col_a, col_c, col_p, kind):
+        return jobs.select("job_id", F.col(col_a).alias("account"),
+                           F.col(col_c).alias("container"), F.col(col_p).alias("path"),
+                           F.lit(kind).alias("kind"))
+
+    dst = located("dst_account", "dst_container", "dst_path", "dst")
+    src = located("src_account", "src_container", "src_path", "src")
+    both = dst.unionByName(src)
+    exact = both.groupBy(*key).agg(
+        F.count(F.when(F.col("kind") == "dst", 1)).alias("dst_here"),
+        F.count(F.when(F.col("kind") == "src", 1)).alias("src_here"))
+    below = (both.select("kind", "account", "container",
+                         F.explode(_prefixes(F.col("path"))).alias("path"))
+             .groupBy(*key).agg(F.count(F.when(F.col("kind") == "dst", 1)).alias("dst_below"),
+                                F.count(F.when(F.col("kind") == "src", 1)).alias("src_below")))
+    here = dst.join(exact, key, "left").join(below, key, "left").fillna(
+        0, ["dst_here", "src_here", "dst_below", "src_below"])
+    above = (dst.select("job_id", "account", "container",
+                        F.explode(_prefixes(F.col("path"))).alias("path"))
+             .join(exact, key).groupBy("job_id")
+             .agg(F.sum("dst_here").alias("dst_above"), F.sum("src_here").alias("src_above")))
+    # A job's own source overlapping its own destination is not a conflict with another job.
+    own = jobs.select(
+        "job_id",
+        ((F.col("src_account") == F.col("dst_account"))
+         & (F.col("src_container") == F.col("dst_container"))
+         & ((F.col("src_path") == F.col("dst_path"))
+            | (F.col("dst_path") == "") | (F.col("src_path") == "")
+            | F.col("src_path").startswith(F.concat(F.col("dst_path"), F.lit("/")))
+            | F.col("dst_path").startswith(F.concat(F.col("src_path"), F.lit("/")))))
+        .cast("int").alias("_own"))
+    out = (here.join(above, "job_id", "left").join(own, "job_id").fillna(0, ["dst_above",
+                                                                              "src_above"])
+           .select("job_id",
+                   (F.col("dst_here") - 1).cast("bigint").alias("shared_destination"),
+                   (F.col("dst_below") + F.col("dst_above")).cast("bigint")
+                   .alias("nested_destinations"),
+                   (F.col("src_here") + F.col("src_below") + F.col("src_above") - F.col("_own"))
+                   .cast("bigint").alias("overlapping_sources")))
+    return out.where((F.col("shared_destination") > 0) | (F.col("nested_destinations") > 0)
+                     | (F.col("overlapping_sources") > 0))

@@ -137,3 +137,8 @@ def inventory_upsert(spark: SparkSession, root: str) -> DataFrame:
     if waves:
         store.merge(numbered.where(F.col("listing_no") == waves).drop("listing_no"))
     return store.read()
+
+
+def destination_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Copy jobs whose destination another job also writes, nests with, or reads from."""
+    return SY.destination_conflicts(_t(spark, root, "copy_jobs"))

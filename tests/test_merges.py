@@ -86,3 +86,45 @@ def test_second_plan_after_copying_only_skips(spark, scale):
     second = SY.plan_jobs(jobs, after).join(independent, "job_id", "left_semi")
     actions = {r[0] for r in second.select("action").distinct().collect()}
     assert actions <= {"skip", "destination_only"}
+
+
+def brute_force_conflicts(jobs):
+    """Every pair of jobs compared directly; fine for a handful of jobs."""
+    def overlap(a, b):
+        if a[:2] != b[:2]:
+            return None
+        pa, pb = a[2], b[2]
+        if pa == pb:
+            return "same"
+        if pa == "" or pb.startswith(pa + "/"):
+            return "above"
+        if pb == "" or pa.startswith(pb + "/"):
+            return "below"
+        return None
+    out = {}
+    for j in jobs:
+        shared = nested = sources = 0
+        for k in jobs:
+            if k is j:
+                continue
+            o = overlap(k["dst"], j["dst"])
+            shared += o == "same"
+            nested += o in ("above", "below")
+            sources += overlap(k["src"], j["dst"]) is not None
+        if shared or nested or sources:
+            out[j["id"]] = (shared, nested, sources)
+    return out
+
+
+def test_destination_conflicts_match_brute_force(spark):
+    from lakemirror.operators.sync import destination_conflicts
+    # Job locations made up for the test: shared, nested and crossing trees, one container root.
+    specs = [(1, "a/x", "m/x"), (2, "b", "m/x"), (3, "c", "m/x/deep"), (4, "m/x/deep/q", "n"),
+             (5, "d", "m"), (6, "e", "z"), (7, "z/in", "y"), (8, "f", ""), (9, "w", "w/sub"),
+             (10, "v/sub", "v")]
+    rows = [(i, "b", i, "s", "s", "c", "c", src, dst) for i, src, dst in specs]
+    got = {r.job_id: (r.shared_destination, r.nested_destinations, r.overlapping_sources)
+           for r in destination_conflicts(spark.createDataFrame(rows, SCHEMAS["copy_jobs"]))
+           .collect()}
+    jobs = [{"id": i, "src": ("s", "c", src), "dst": ("s", "c", dst)} for i, src, dst in specs]
+    assert got == brute_force_conflicts(jobs)
