@@ -80,7 +80,10 @@ def _memo(log: DataFrame, key, build):
     if key not in cache:
         df = build()
         if cache.get("_materialize"):
-            df = df.checkpoint()
+            # Cached first, so writing the checkpoint does not compute the frame a second time.
+            cached = df.persist()
+            df = cached.checkpoint()
+            cached.unpersist()
         cache[key] = df
     return cache[key]
 

@@ -140,6 +140,6 @@ def validate_storage(spark, check_jobs: DataFrame, layout, compat: bool = False,
     tables = sorted({(r.account, r.container, r.table_path,
                       layout.uri(r.account, r.container, r.table_path)) for r in sides})
     columns = sorted({r.group_column for r in sides})
-    log = delta_dir.read_logs(spark, tables).persist()
+    log = D.materialize(delta_dir.read_logs(spark, tables))
     rows = delta_dir.read_rows(spark, log, tables, columns)
     return validate_batch(check_jobs, log, rows, compat=compat, defaults=defaults)

@@ -144,15 +144,7 @@ def read_logs(spark: SparkSession, tables: list[tuple[str, str, str, str]]) -> D
                                          "version bigint, line_no bigint, "
                                          "file_modified_at timestamp, action string, "
                                          f"{D.CHECKPOINT_FLAG} boolean")
-    from pyspark.sql.utils import AnalysisException
-    uris = {t[3].rstrip("/") for t in tables}
-    existing = []
-    for u in sorted(uris):
-        try:
-            spark.read.text(f"{u}/_delta_log", pathGlobFilter="*.json").schema
-            existing.append(u)
-        except AnalysisException:
-            continue
+    existing = _existing_log_dirs(sorted({t[3].rstrip("/") for t in tables}))
     if not existing:
         return read_logs(spark, [])
     lines = _all_lines(spark, [f"{u}/_delta_log" for u in existing])
@@ -168,6 +160,25 @@ def read_logs(spark: SparkSession, tables: list[tuple[str, str, str, str]]) -> D
                          "file_modified_at", "action", D.CHECKPOINT_FLAG)
 
 
+def _existing_log_dirs(uris: list[str]) -> list[str]:
+    """The table URIs whose ``_delta_log`` folder exists, checked with one metadata call per
+    filesystem."""
+    from pyarrow import fs as pafs
+
+    from lakemirror.sources.storage import _filesystem
+    by_fs: dict = {}
+    for u in uris:
+        filesystem, path = _filesystem(f"{u}/_delta_log")
+        by_fs.setdefault(type(filesystem).__name__ + str(u.split("://")[0]), (filesystem, []))[1] \
+            .append((u, path))
+    found = []
+    for filesystem, items in by_fs.values():
+        infos = filesystem.get_file_info([p for _u, p in items])
+        found += [u for (u, _p), info in zip(items, infos)
+                  if info.type == pafs.FileType.Directory]
+    return sorted(found)
+
+
 def unquote_root(uri: str) -> str:
     """The path part of a table URI as it appears, decoded, in Spark's file metadata."""
     from urllib.parse import unquote
@@ -185,6 +196,10 @@ def read_rows(spark: SparkSession, log: DataFrame, tables: list[tuple[str, str,
                         "file_path string"] + [f"`{c}` string" for c in columns])
     live = D.live_files(log, readable_only=False).select(*D.TABLE, "path", "partition_values")
     meta = {(r.account, r.container, r.table_path): r for r in D.latest_metadata(log).collect()}
+    # The live file paths reach the driver, as for any file scan Spark plans: one collect.
+    live_paths: dict = {}
+    for r in live.select(*D.TABLE, "path").collect():
+        live_paths.setdefault((r.account, r.container, r.table_path), []).append(r.path)
     frames = []
     for account, container, table_path, uri in tables:
         m = meta.get((account, container, table_path))
@@ -195,7 +210,7 @@ def read_rows(spark: SparkSession, log: DataFrame, tables: list[tuple[str, str,
         files = (live.where((F.col("account") == account) & (F.col("container") == container)
                             & (F.col("table_path") == table_path))
                  .select("path", "partition_values"))
-        paths = [r.path for r in files.select("path").collect()]
+        paths = live_paths.get((account, container, table_path), [])
         if not paths:
             continue
         from urllib.parse import unquote
