@@ -109,7 +109,6 @@ def test_batch_stops_at_first_failing_job(spark, tmp_path):
     with open(os.path.join(base, "dst", "c", "two"), "wb") as f:
         f.write(b"not a folder")
     jobs = spark.createDataFrame(
-        [(1, "b", 1, "src", "dst", "c", "c", job, None) for job in ()] +
         [(i + 1, "b", i, "src", "dst", "c", "c", job, None)
          for i, job in enumerate(("one", "two", "three"))], SCHEMAS["copy_jobs"])
     with pytest.raises(SR.SyncFailed) as err:
@@ -250,3 +249,14 @@ def test_snapshot_starts_from_a_checkpoint(spark, tmp_path):
     os.remove(os.path.join(root, "_delta_log", f"{2:020d}.checkpoint.parquet"))
     with pytest.raises(delta_dir.UnreadableTable):
         delta_dir.read_snapshot(spark, root)
+
+
+def test_file_vanishing_after_planning_is_a_failed_row(spark, tmp_path):
+    src, dst = str(tmp_path / "src"), str(tmp_path / "dst")
+    make_tree(src, {"keep.txt": b"keep", "gone.txt": b"gone"})
+    plan = SR.plan_location(spark, src, dst).checkpoint()
+    os.remove(os.path.join(src, "gone.txt"))
+    rows = {r.rel_path: r for r in CP.copy_files(plan, src, dst).collect()}
+    assert rows["keep.txt"].outcome == "copied"
+    assert rows["gone.txt"].outcome == "failed" and rows["gone.txt"].error
+    assert not os.path.exists(os.path.join(dst, "gone.txt"))
