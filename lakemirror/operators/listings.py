@@ -142,7 +142,6 @@ def directory_sizes(listings: DataFrame) -> DataFrame:
         *LOCATION, "size_bytes",
         F.explode(F.sequence(F.lit(0), F.greatest(depth_max, F.lit(0)))).alias("depth"), parts.alias("_p"),
         depth_max.alias("_dmax"))
-    dirs = dirs.where(F.col("depth") <= F.col("_dmax"))
     dir_path = F.when(F.col("depth") == 0, F.lit("")).otherwise(
         F.array_join(F.slice(F.col("_p"), 1, F.col("depth")), "/"))
     return (dirs.groupBy(*LOCATION, dir_path.alias("dir_path"), "depth")

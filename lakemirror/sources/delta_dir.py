@@ -14,12 +14,16 @@ whose early commits were cleaned up still read correctly.
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
+from pyarrow import fs as pafs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemirror.operators import delta_log as D
+from lakemirror.sources.storage import _filesystem
 
 
 ACTION_COLUMNS = ("protocol", "metaData", "add", "remove", "txn")
@@ -28,7 +32,6 @@ ACTION_COLUMNS = ("protocol", "metaData", "add", "remove", "txn")
 def _checkpoint_lines(spark: SparkSession, log_dirs: list[str]) -> DataFrame | None:
     """Actions of Parquet checkpoints (``<version>.checkpoint[.<part>.<parts>].parquet``) as log
     lines: one JSON action per row, ``line_no`` negative and unique, ``from_checkpoint`` true."""
-    from pyspark.sql.utils import AnalysisException
     try:
         cp = spark.read.parquet(*log_dirs, pathGlobFilter="*.checkpoint*.parquet")
     except AnalysisException:
@@ -114,7 +117,6 @@ def read_snapshot(spark: SparkSession, table_uri: str) -> DataFrame:
     paths = [r.path for r in live.select("path").collect()]
     if not paths:
         return spark.createDataFrame([], schema)
-    from urllib.parse import unquote
     base = table_uri.rstrip("/")
     data = (spark.read.schema(data_schema).option("basePath", base)
             .parquet(*[f"{base}/{unquote(p)}" for p in paths]))
@@ -163,9 +165,6 @@ def read_logs(spark: SparkSession, tables: list[tuple[str, str, str, str]]) -> D
 def _existing_log_dirs(uris: list[str]) -> list[str]:
     """The table URIs whose ``_delta_log`` folder exists, checked with one metadata call per
     filesystem."""
-    from pyarrow import fs as pafs
-
-    from lakemirror.sources.storage import _filesystem
     by_fs: dict = {}
     for u in uris:
         filesystem, path = _filesystem(f"{u}/_delta_log")
@@ -181,7 +180,6 @@ def _existing_log_dirs(uris: list[str]) -> list[str]:
 
 def unquote_root(uri: str) -> str:
     """The path part of a table URI as it appears, decoded, in Spark's file metadata."""
-    from urllib.parse import unquote
     return unquote(uri.split("://", 1)[-1]).rstrip("/")
 
 
@@ -213,8 +211,7 @@ def read_rows(spark: SparkSession, log: DataFrame, tables: list[tuple[str, str,
         paths = live_paths.get((account, container, table_path), [])
         if not paths:
             continue
-        from urllib.parse import unquote
-        base = uri.rstrip("/")
+            base = uri.rstrip("/")
         data_schema = T.StructType([f for f in table_schema.fields if f.name not in partitions])
         data_cols = [c for c in columns if c in data_schema.names]
         data = (spark.read.schema(data_schema).parquet(*[f"{base}/{unquote(p)}" for p in paths])
