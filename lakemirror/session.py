@@ -19,12 +19,31 @@ DEFAULT_CONF = {
 }
 
 
+#: Settings for large clusters. Adaptive execution coalesces shuffle partitions toward ~256 MB
+#: per task and scans split files at the same size; set ``spark.sql.shuffle.partitions`` to about
+#: the largest stage's shuffle bytes / 256 MB (an upper bound that gets coalesced). Joins
+#: broadcast a side only when its measured size after the stage that produced it is under 64 MB;
+#: estimates before execution keep the default limit. A partition over five times the median
+#: and over 256 MB is split for skewed joins.
+SCALE_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "lakemirror", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults."""
+                  app_name: str = "lakemirror", conf: dict | None = None,
+                  scale: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults; ``scale`` adds
+    :data:`SCALE_CONF` for large clusters."""
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(DEFAULT_CONF)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if scale:
+        settings.update(SCALE_CONF)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
