@@ -8,12 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: UTC wall clock, adaptive execution (runtime join selection by
-#: measured size, skew splitting, partition coalescing) and no web UI.
+#: measured size, skew splitting, partition coalescing, also of cached frames) and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let adaptive execution coalesce the partitions of cached frames too; otherwise a cached
+    # frame keeps every shuffle partition, however little data it holds.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
