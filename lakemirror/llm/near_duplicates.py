@@ -141,8 +141,8 @@ def _rarity(texts: DataFrame) -> np.ndarray:
 
 
 def _rare_shingles(texts: DataFrame) -> DataFrame:
-    """``set_id, size, shingle``: of each set its rarest shingles, as many as guarantee that two
-    similar sets share one."""
+    """``set_id, size, left, shingle``: of each set its rarest shingles, as many as guarantee that two
+    similar sets share one; ``left`` counts the set's shingles from this one on."""
     shared = texts.sparkSession.sparkContext.broadcast(_rarity(texts))
 
     def prefix(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,7 +155,8 @@ def _rare_shingles(texts: DataFrame) -> DataFrame:
             yield pa.array(rows, pa.list_(pa.int64()))
 
     rare = F.arrow_udf(prefix, T.ArrayType(T.LongType()))
-    return texts.select("set_id", "size", F.explode(rare("text")).alias("shingle"))
+    return texts.select("set_id", "size", F.posexplode(rare("text")).alias("at", "shingle")).select(
+        "set_id", "size", (F.col("size") - F.col("at")).alias("left"), "shingle")
 
 
 def _exact_rest(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -170,8 +171,10 @@ def _exact_rest(members: DataFrame, texts: DataFrame) -> DataFrame:
                                         F.count("*").alias("parts")).where("parts > 1").drop("parts")
     rows = rows.join(main, "shingle")
     beside = rows.where("component <> main").select(
-        "shingle", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_part"))
-    close = F.least("size", "b_size") * 100 >= F.greatest("size", "b_size") * SIMILARITY
+        "shingle", F.col("set_id").alias("b"), F.col("size").alias("b_size"), F.col("left").alias("b_left"),
+        F.col("component").alias("b_part"))
+    # The first shingle that two similar sets share has enough others after it in both.
+    close = F.least("left", "b_left") * (100 + SIMILARITY) >= (F.col("size") + F.col("b_size")) * SIMILARITY
     once = (F.col("component") == F.col("main")) | (F.col("set_id") < F.col("b"))
     return (rows.join(beside, "shingle").where((F.col("component") != F.col("b_part")) & close & once)
             .select(F.col("set_id").alias("a"), "b").distinct())
