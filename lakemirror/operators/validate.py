@@ -1,16 +1,13 @@
 """Validate table copies: total rows, rows per group and commit history, one verdict per check.
 
-``validate_batch`` reports every valid check job; a copy whose tables cannot both be read gets a
-single failing ``readable`` row instead of the three checks. Totals are derived from the same
-per-group counts as the group check, so each table is scanned once for both.
+``validate_batch`` reports every check job; a job that is invalid, or whose tables cannot both be
+read, gets a single failing ``read`` row instead of the three checks. Totals are derived from the
+same per-group counts as the group check, so each table is scanned once for both.
 
-Two reference behaviours are kept as options:
+``compat=True`` gives the verdicts of the original checks: NULL group keys never match and
+destination-only groups are not reported; map entries of commits compare in written order.
 
-* ``compat=True`` gives the verdicts of the original checks: NULL group keys never match and
-  destination-only groups are not reported; map entries of commits compare in written order.
-* ``fail_fast`` marks, per batch in seq order, the jobs that would run before validation stops
-  at the first failing copy (``validate_stopping``), and :func:`raise_on_failure` raises with
-  the report attached, as a pipeline step would.
+:func:`run_in_order` validates as a pipeline step would: one job after the other, until one fails.
 
 Both modes compare only counts and history: values that change but keep counts equal pass, and
 two empty tables pass. ``row_level_diff`` and ``group_content_mismatches`` cover values.
@@ -18,7 +15,7 @@ two empty tables pass. ``row_level_diff`` and ``group_content_mismatches`` cover
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemirror.operators import compare as C
@@ -26,22 +23,27 @@ from lakemirror.operators import delta_log as D
 from lakemirror.operators import jobs as J
 
 CHECKS = ("total_rows", "rows_per_group", "history")
-REPORT_COLUMNS = ["job_id", "batch", "seq", "check_name", "passed", "discrepancies"]
+REPORT_COLUMNS = ["job_id", "check_name", "batch", "seq", "passed", "discrepancies"]
+
+
+#: Rows shown per failed check in the error of :func:`run_in_order`; the stored report has all.
+SHOWN = 20
 
 
 class ValidationFailed(RuntimeError):
-    """Raised by :func:`raise_on_failure`; ``report`` holds the rows collected so far."""
+    """A table copy failed. ``job_id`` names it, ``report_path`` holds the verdicts of all jobs that
+    ran, and ``samples`` some of the rows that differ, by check."""
 
-    def __init__(self, message: str, report: list):
-        super().__init__(message)
-        self.report = report
+    def __init__(self, job_id: int, report_path: str, samples: dict[str, list]):
+        super().__init__(f"table copy {job_id} failed: {', '.join(samples)}; report in {report_path}")
+        self.job_id, self.report_path, self.samples = job_id, report_path, samples
 
 
 def validate_batch(check_jobs: DataFrame, log: DataFrame, rows: DataFrame, compat: bool = False,
                    defaults: J.RunDefaults = J.DEFAULTS) -> DataFrame:
-    """One row per check of every valid check job: ``job_id, batch, seq, check_name, passed,
-    discrepancies`` (absolute row difference, mismatched groups, or unmatched commits)."""
-    jobs = J.valid_check_jobs(check_jobs, defaults)
+    """One row per check of every check job: ``job_id, check_name, batch, seq, passed,
+    discrepancies`` (absolute row difference, mismatched groups, or unmatched commits). A group
+    column that the table lacks fails its check, with ``discrepancies`` NULL."""
     ok = C.readable_jobs(check_jobs, log, defaults)
     compared = C.group_comparison(check_jobs, log, rows, compat=compat, defaults=defaults)
     mism = C.mismatches(compared, compat=compat)
@@ -51,29 +53,34 @@ def validate_batch(check_jobs: DataFrame, log: DataFrame, rows: DataFrame, compa
     groups = mism.groupBy("job_id").agg(F.count(F.lit(1)).alias("_m"))
     hist = (C.history_differences(check_jobs, log, compat=compat, defaults=defaults)
             .groupBy("job_id").agg(F.count(F.lit(1)).alias("_h")))
-    base = (ok.select("job_id", "batch", "seq").join(per_job, "job_id", "left")
+    base = (ok.select("job_id", "batch", "seq", "group_column").join(per_job, "job_id", "left")
             .join(groups, "job_id", "left").join(hist, "job_id", "left")
             .fillna(0, ["_s", "_d", "_m", "_h"]))
     checks = F.array(
         F.struct(F.lit("total_rows").alias("check_name"),
                  F.abs(F.col("_s") - F.col("_d")).cast("bigint").alias("discrepancies")),
         F.struct(F.lit("rows_per_group").alias("check_name"),
-                 F.col("_m").cast("bigint").alias("discrepancies")),
+                 F.when(F.col("group_column").isin(rows.columns), F.col("_m").cast("bigint"))
+                 .alias("discrepancies")),
         F.struct(F.lit("history").alias("check_name"),
                  F.col("_h").cast("bigint").alias("discrepancies")))
     readable = base.select("job_id", "batch", "seq", F.explode(checks).alias("c")).select(
-        "job_id", "batch", "seq", "c.check_name", (F.col("c.discrepancies") == 0).alias("passed"),
+        "job_id", "batch", "seq", "c.check_name", F.coalesce(F.col("c.discrepancies") == 0, F.lit(False)).alias("passed"),
         "c.discrepancies")
-    tables = D.readable_tables(log).select(*D.TABLE)
-    sides = J.check_job_sides(jobs.join(ok.select("job_id"), "job_id", "left_anti"))
-    unreadable = (sides.join(tables.withColumn("_r", F.lit(1)), D.TABLE, "left")
-                  .groupBy("job_id").agg(F.count(F.when(F.col("_r").isNull(), 1))
-                                         .alias("discrepancies"))
-                  .join(jobs.select("job_id", "batch", "seq"), "job_id")
-                  .select("job_id", "batch", "seq", F.lit("readable").alias("check_name"),
-                          F.lit(False).alias("passed"),
-                          F.col("discrepancies").cast("bigint").alias("discrepancies")))
-    return readable.unionByName(unreadable).select(*REPORT_COLUMNS)
+    unread = J.resolve_check_jobs(check_jobs, defaults).join(ok.select("job_id"), "job_id", "left_anti")
+    return readable.unionByName(unread.select(
+        "job_id", F.lit("read").alias("check_name"), "batch", "seq", F.lit(False).alias("passed"),
+        F.lit(None).cast("bigint").alias("discrepancies"))).select(*REPORT_COLUMNS)
+
+
+def verdict_columns(report: DataFrame) -> DataFrame:
+    """One row per job whose tables were read: ``total_passed, group_passed, history_passed`` and
+    ``passed`` (all three)."""
+    def of(check: str, name: str) -> Column:
+        return F.bool_and(F.when(F.col("check_name") == check, F.col("passed"))).alias(name)
+    names = ("total_passed", "group_passed", "history_passed")
+    return (report.where("check_name <> 'read'").groupBy("job_id")
+            .agg(*map(of, CHECKS, names), F.bool_and("passed").alias("passed")))
 
 
 def job_verdicts(report: DataFrame) -> DataFrame:
@@ -82,49 +89,65 @@ def job_verdicts(report: DataFrame) -> DataFrame:
 
 
 def validate_stopping(report: DataFrame) -> DataFrame:
-    """Per job: whether it runs when each batch stops at its first failing copy (jobs in seq
-    order), and its verdict when it ran. The window is over the job list of a batch."""
-    v = job_verdicts(report)
+    """Per job: whether it ``failed``, and whether it ``ran`` when each batch stops at its first
+    failing copy (jobs in seq order). The window is over the job list of a batch."""
     w = Window.partitionBy("batch").orderBy("seq", "job_id").rowsBetween(
         Window.unboundedPreceding, -1)
-    failed_before = F.coalesce(F.max((~F.col("passed")).cast("int")).over(w), F.lit(0)) > 0
-    return v.select("job_id", "batch", "seq", (~failed_before).alias("ran"),
-                    F.when(~failed_before, F.col("passed")).alias("passed"))
+    v = job_verdicts(report).withColumn("failed", ~F.col("passed"))
+    return v.select("job_id", "batch", "seq", "failed",
+                    (~F.coalesce(F.bool_or("failed").over(w), F.lit(False))).alias("ran"))
 
 
-def batch_rollup(report: DataFrame, check_jobs: DataFrame,
-                 defaults: J.RunDefaults = J.DEFAULTS) -> DataFrame:
-    """Per batch: table copies that passed, failed a check, could not be read, or were rejected
-    as invalid jobs."""
+def batch_rollup(report: DataFrame) -> DataFrame:
+    """Per batch: ``jobs``, and how many passed, failed a check, or could not be read."""
     per_job = report.groupBy("job_id", "batch").agg(
-        F.bool_and("passed").alias("passed"),
-        F.max((F.col("check_name") == "readable").cast("int")).alias("_unreadable"))
-    resolved = J.resolve_check_jobs(check_jobs, defaults)
-    invalid = resolved.where(~F.col("valid")).groupBy("batch").agg(
-        F.count(F.lit(1)).alias("invalid"))
-    roll = per_job.groupBy("batch").agg(
-        F.count(F.lit(1)).alias("tables"),
-        F.count(F.when(F.col("passed"), 1)).alias("passed"),
-        F.count(F.when(~F.col("passed") & (F.col("_unreadable") == 0), 1)).alias("failed"),
-        F.count(F.when(F.col("_unreadable") == 1, 1)).alias("unreadable"))
-    batches = resolved.select("batch").distinct()
-    return (batches.join(roll, "batch", "left").join(invalid, "batch", "left")
-            .fillna(0, ["tables", "passed", "failed", "unreadable", "invalid"])
-            .select("batch", *[F.col(c).cast("bigint").alias(c)
-                               for c in ["tables", "passed", "failed", "unreadable", "invalid"]]))
-
-
-def raise_on_failure(report: DataFrame) -> DataFrame:
-    """Raise :class:`ValidationFailed` if any check failed; otherwise return the report.
-
-    Only failing rows reach the driver, and only to build the message."""
-    failed = report.where(~F.col("passed")).orderBy("batch", "seq", "job_id").limit(1000)
-    rows = failed.collect()
-    if rows:
-        first = rows[0]
-        raise ValidationFailed(
-            f"table copy {first['job_id']} failed check {first['check_name']}", rows)
-    return report
+        F.bool_and("passed").alias("passed"), F.bool_or(F.col("check_name") == "read").alias("unread"))
+    return per_job.groupBy("batch").agg(
+        F.count("*").alias("jobs"), F.count_if("passed").alias("jobs_passed"),
+        F.count_if(~F.col("passed") & ~F.col("unread")).alias("jobs_failed_check"),
+        F.count_if("unread").alias("jobs_unreadable"))
+
+
+def differences(job: DataFrame, log: DataFrame, rows: DataFrame, failed: list[str],
+                defaults: J.RunDefaults = J.DEFAULTS) -> dict[str, DataFrame]:
+    """Everything that differs in one job's failed checks: ``batch, job_id, check_name, item,
+    source_count, destination_count``. Items are group values or commit versions."""
+    named = J.resolve_check_jobs(job, defaults).select("batch", "job_id")
+    compared = C.group_comparison(job, log, rows, defaults=defaults)
+    none, count = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+    total = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("source_count", "destination_count")]
+    found = {
+        "read": lambda: named.select("job_id", none.alias("item"), count.alias("source_count"),
+                                     count.alias("destination_count")),
+        "total_rows": lambda: named.select("job_id").join(compared.groupBy("job_id").agg(*total), "job_id", "left")
+        .select("job_id", none.alias("item"), "source_count", "destination_count"),
+        "rows_per_group": lambda: C.mismatches(compared).select(
+            "job_id", F.col("group_value").alias("item"), "source_count", "destination_count"),
+        "history": lambda: C.history_differences(job, log, defaults=defaults).select(
+            "job_id", F.col("version").cast("string").alias("item"), count.alias("source_count"),
+            count.alias("destination_count")),
+    }
+    return {c: named.join(found[c](), "job_id").select(
+        "batch", "job_id", F.lit(c).alias("check_name"), "item", "source_count", "destination_count")
+        for c in failed}
+
+
+def run_in_order(check_jobs: DataFrame, log: DataFrame, rows: DataFrame, report_path: str,
+                 defaults: J.RunDefaults = J.DEFAULTS) -> None:
+    """Validate one job after the other, by batch, seq and job_id. The verdicts of each job are
+    added to the table at ``report_path`` as soon as it has run. At the first job that fails, raise
+    :class:`ValidationFailed`; no later job is started."""
+    order = J.resolve_check_jobs(check_jobs, defaults).select("batch", "seq", "job_id")
+    for job_id in [r.job_id for r in order.orderBy("batch", "seq", "job_id").toLocalIterator()]:
+        job = check_jobs.where(F.col("job_id") == job_id)
+        verdicts = validate_batch(job, log, rows, defaults=defaults).collect()  # three rows at most
+        check_jobs.sparkSession.createDataFrame(
+            verdicts, "job_id bigint, check_name string, batch string, seq int, passed boolean, "
+                      "discrepancies bigint").coalesce(1).write.mode("append").parquet(report_path)
+        if failed := [v.check_name for v in verdicts if not v.passed]:
+            found = differences(job, log, rows, failed, defaults)
+            raise ValidationFailed(job_id, report_path, {
+                c: df.orderBy("item").limit(SHOWN).collect() for c, df in found.items()})
 
 
 def validate_storage(spark, check_jobs: DataFrame, layout, compat: bool = False,

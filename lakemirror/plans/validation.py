@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from lakemirror.operators import delta_log as D
 from lakemirror.operators import status as ST
 from lakemirror.operators import validate as V
 from lakemirror.operators.jobs import valid_check_jobs
+from lakemirror.session import fresh_work_dir
 from lakemirror.sources.tables import read_table
 
 GROUP_COLUMNS = ["job_id", "group_value", "source_count", "destination_count", "status"]
@@ -126,21 +129,17 @@ def validate_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_batch_compat(spark: SparkSession, root: str) -> DataFrame:
     """The verdicts the original validation gives (NULL keys never match, destination-only
-    groups unreported, map entries in written order)."""
-    return V.validate_batch(*_inputs(spark, root), compat=True)
+    groups unreported, map entries in written order), one row per readable table copy."""
+    return V.verdict_columns(V.validate_batch(*_inputs(spark, root), compat=True))
 
 
 def validate_table(spark: SparkSession, root: str, job_id: int | None = None) -> DataFrame:
-    """The three verdicts of one table copy: the given job, or else the first valid check job by
-    batch and seq."""
+    """The verdicts of one table copy: the given job, or else the valid one with the smallest id."""
     jobs, log, rows = _inputs(spark, root)
     if job_id is None:
-        first = valid_check_jobs(jobs).orderBy("batch", "seq", "job_id").select("job_id").first()
-        if first is None:
-            return V.validate_batch(jobs.limit(0), log, rows)
-        job_id = first[0]
-    one = jobs.where(F.col("job_id") == F.lit(job_id))
-    return V.validate_batch(one, log, rows)
+        job_id = valid_check_jobs(jobs).agg(F.min("job_id")).first()[0]
+    one = jobs.where(F.col("job_id") == F.lit(job_id).cast("bigint"))
+    return V.validate_batch(one, log, rows).select("check_name", "passed", "discrepancies")
 
 
 def validate_batch_fail_fast(spark: SparkSession, root: str) -> DataFrame:
@@ -149,9 +148,24 @@ def validate_batch_fail_fast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_batch_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch: copies that passed, failed a check, could not be read, or were invalid."""
+    """Per batch: copies that passed, failed a check, or could not be read."""
+    return V.batch_rollup(V.validate_batch(*_inputs(spark, root)))
+
+
+def validation_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run each batch until a copy fails; everything that differs in the failed checks of that copy."""
     jobs, log, rows = _inputs(spark, root)
-    return V.batch_rollup(V.validate_batch(jobs, log, rows), jobs)
+    out = []
+    for batch in [r.batch for r in jobs.select("batch").distinct().orderBy("batch").toLocalIterator()]:
+        own = jobs.where(F.col("batch").eqNullSafe(F.lit(batch)))
+        try:
+            V.run_in_order(own, log, rows, fresh_work_dir(spark, "validation-run"))
+        except V.ValidationFailed as failure:
+            job = own.where(F.col("job_id") == failure.job_id)
+            out += V.differences(job, log, rows, list(failure.samples)).values()
+    return reduce(DataFrame.union, out) if out else spark.createDataFrame(
+        [], "batch string, job_id bigint, check_name string, item string, source_count bigint, "
+            "destination_count bigint")
 
 
 def migration_status_board(spark: SparkSession, root: str) -> DataFrame:

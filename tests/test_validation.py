@@ -1,6 +1,7 @@
 """Verdicts of the three checks on hand-made table copies, in both modes."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemirror.operators import compare as C
 from lakemirror.operators import validate as V
@@ -141,18 +142,43 @@ def test_unreadable_copy_gets_a_failing_readable_row(spark):
     jobs, log, rows = lake.frames(spark)
     report = V.validate_batch(jobs, log, rows)
     got = verdicts(report)
-    assert got[(1, "readable")] == (False, 1)
-    assert got[(2, "readable")] == (False, 1)
+    assert got[(1, "read")] == (False, None)
+    assert got[(2, "read")] == (False, None)
     assert {k for k in got if k[0] == 3} == {(3, "total_rows"), (3, "rows_per_group"),
                                              (3, "history")}
-    stops = {r.job_id: (r.ran, r.passed) for r in V.validate_stopping(report).collect()}
-    assert stops == {3: (True, True), 1: (True, False), 2: (False, None)}
-    roll = V.batch_rollup(report, jobs).collect()
-    assert [(r.batch, r.tables, r.passed, r.failed, r.unreadable) for r in roll] == [
-        ("b1", 3, 1, 0, 2)]
-    with pytest.raises(V.ValidationFailed) as err:
-        V.raise_on_failure(report)
-    assert len(err.value.report) == 2
+    stops = {r.job_id: (r.ran, r.failed) for r in V.validate_stopping(report).collect()}
+    assert stops == {3: (True, False), 1: (True, True), 2: (False, True)}
+    roll = V.batch_rollup(report).collect()
+    assert [tuple(r) for r in roll] == [("b1", 3, 1, 0, 2)]
+
+
+def test_run_stops_at_the_first_failing_copy_and_keeps_its_report(spark, tmp_path):
+    lake = Lake()
+    for name, copied in (("r/ok", ["a"]), ("r/short", []), ("r/later", ["a"])):
+        simple_table(lake, SRC, name, ["a"])
+        simple_table(lake, DST, name, copied)
+    for seq, name in enumerate(("r/ok", "r/short", "r/later")):
+        lake.check(seq + 1, name, None, "status", batch="b1", seq=seq)
+    path = str(tmp_path / "report")
+    with pytest.raises(V.ValidationFailed, match="table copy 2 failed") as err:
+        V.run_in_order(*lake.frames(spark), path)
+    assert {"total_rows", "rows_per_group"} <= set(err.value.samples)
+    assert all(0 < len(rows) <= V.SHOWN for rows in err.value.samples.values())
+    assert {r.job_id for r in spark.read.parquet(path).collect()} == {1, 2}
+
+
+def test_invalid_job_and_unknown_group_column_fail(spark):
+    lake = Lake()
+    simple_table(lake, SRC, "g/t", ["a"])
+    simple_table(lake, DST, "g/t", ["a"])
+    lake.check(1, "g/t", None, "no_such_column")
+    lake.check(2, "g/t", None, "status")
+    jobs, log, rows = lake.frames(spark)
+    empty = jobs.withColumn("source_account", F.when(F.col("job_id") == 2, "").otherwise(F.col("source_account")))
+    got = verdicts(V.validate_batch(empty, log, rows))
+    assert got[(1, "rows_per_group")] == (False, None)
+    assert got[(1, "total_rows")] == (True, 0)
+    assert got[(2, "read")] == (False, None)
 
 
 def test_pinned_check_compares_at_the_copy_version(spark):
