@@ -14,6 +14,7 @@ then read the stored table and never copy again.
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ RESULT_SCHEMA = ("rel_path string, action string, outcome string, bytes_copied b
                  "started_at timestamp, finished_at timestamp, error string")
 CHUNK = 8 * 1024 * 1024
 TEMP_SUFFIX = ".partial"
+#: Names of the temporary files that copies write; such leftovers in a source are not copied.
+OWN_TEMP_FILES = r"\.[0-9a-f]{32}\.partial$"
 
 
 def _copy_one(src_fs, dst_fs, src, dst):
@@ -34,18 +37,25 @@ def _copy_one(src_fs, dst_fs, src, dst):
     if parent and parent != dst:
         dst_fs.create_dir(parent, recursive=True)
     copied = 0
-    with src_fs.open_input_stream(src) as inp, dst_fs.open_output_stream(tmp) as out:
-        while True:
-            chunk = inp.read(CHUNK)
-            if not chunk:
-                break
-            out.write(chunk)
-            copied += len(chunk)
-    dst_fs.move(tmp, dst)
+    try:
+        with src_fs.open_input_stream(src) as inp, dst_fs.open_output_stream(tmp) as out:
+            while True:
+                chunk = inp.read(CHUNK)
+                if not chunk:
+                    break
+                out.write(chunk)
+                copied += len(chunk)
+        dst_fs.move(tmp, dst)
+    except Exception:
+        with suppress(OSError):  # it may not exist yet
+            dst_fs.delete_file(tmp)
+        raise
     return copied
 
 
-def _copier(src_uri: str, dst_uri: str, threads: int):
+def _copier(src_uri: str, dst_uri: str, threads: int, in_order: bool = False):
+    """Copies batches of files. ``in_order``: after a failure the later files of the same folder
+    are not copied, since readers rely on the earlier ones."""
     def run(batches):
         import datetime as dt
         from concurrent.futures import ThreadPoolExecutor
@@ -54,13 +64,19 @@ def _copier(src_uri: str, dst_uri: str, threads: int):
         src_fs, src_base = _filesystem(src_uri)
         dst_fs, dst_base = _filesystem(dst_uri)
 
+        stopped = set()
+
         def one(rel, action):
             started = dt.datetime.now(dt.timezone.utc)
+            folder = rel.rpartition("/")[0]
+            if in_order and folder in stopped:
+                return rel, action, "not_run", 0, None, None, "an earlier file of the folder failed"
             try:
                 n = _copy_one(src_fs, dst_fs, f"{src_base.rstrip('/')}/{rel}",
                               f"{dst_base.rstrip('/')}/{rel}")
                 return rel, action, "copied", n, started, dt.datetime.now(dt.timezone.utc), None
             except Exception as err:
+                stopped.add(folder)
                 return (rel, action, "failed", 0, started, dt.datetime.now(dt.timezone.utc),
                         f"{type(err).__name__}: {err}")
 
@@ -86,7 +102,8 @@ def copy_files(plan: DataFrame, src_uri: str, dst_uri: str, tasks: int | None =
     """Copy the plan's ``copy_*`` rows from ``src_uri`` to ``dst_uri`` (lazy; store it once).
 
     ``plan`` needs ``rel_path, action, source_bytes``. Returns one row per copied file.
-    ``order_by`` with one task and one thread copies the files strictly in that order.
+    ``order_by`` copies the files of each folder one after another in that order, and none after
+    one that failed (outcome ``not_run``); different folders are copied in parallel.
     """
     spark = plan.sparkSession
     tasks = tasks or max(1, spark.sparkContext.defaultParallelism)
@@ -94,11 +111,13 @@ def copy_files(plan: DataFrame, src_uri: str, dst_uri: str, tasks: int | None =
     todo = (plan.where(F.col("action").isin("copy_new", "copy_newer", "copy_resized"))
             .select(F.lit(0).alias("_job"), "rel_path", "action", "source_bytes",
                     *[c for c in keep if c != "rel_path"]))
-    packed = pack(todo, tasks=tasks, key="_job").repartition(tasks, "task")
     if keep:
-        packed = packed.sortWithinPartitions(*keep)
+        folder = F.regexp_extract("rel_path", "^(.*)/", 1)
+        packed, threads = todo.repartition(tasks, folder).sortWithinPartitions(*keep), 1
+    else:
+        packed = pack(todo, tasks=tasks, key="_job").repartitionById(tasks, F.col("task").cast("int"))
     return (packed.select("rel_path", "action")
-            .mapInArrow(_copier(src_uri, dst_uri, threads), RESULT_SCHEMA))
+            .mapInArrow(_copier(src_uri, dst_uri, threads, bool(keep)), RESULT_SCHEMA))
 
 
 def store_results(results: DataFrame, path: str) -> DataFrame:

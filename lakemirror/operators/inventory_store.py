@@ -1,14 +1,17 @@
 """Stored state tables that later batches merge into.
 
-Each merge writes a new version folder (``v=000001``, ...) next to the previous ones and never
-rewrites a folder in place, so a failed merge leaves the last good version readable and a
-retried one simply writes its version again. State is kept as merge-friendly aggregates (max,
+Each merge writes a new folder next to the previous ones and then adds it to the list of versions
+(``versions``), so a failed merge leaves the last good version readable, and a store that is opened
+again goes on from there. State is kept as merge-friendly aggregates (max,
 min, set membership), which makes merging the same input twice a no-op and the result
 independent of how the input was split into batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,21 +24,28 @@ class _Versioned:
         self.spark = spark
         self.path = path.rstrip("/")
         self.parts = parts
-        self.version = 0
-
-    def _dir(self, version: int, part: str) -> str:
-        return f"{self.path}/v={version:06d}/{part}"
+        self.version, self.folder = 0, ""
+        try:
+            last = spark.read.parquet(f"{self.path}/versions").orderBy(F.desc("version")).first()
+        except AnalysisException as err:
+            if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+        else:
+            self.version, self.folder = last["version"], last["folder"]
 
     def current(self, part: str) -> DataFrame | None:
         if self.version == 0:
             return None
-        return self.spark.read.parquet(self._dir(self.version, part))
+        return self.spark.read.parquet(f"{self.path}/{self.folder}/{part}")
 
     def write(self, frames: dict[str, DataFrame]) -> None:
-        nxt = self.version + 1
+        version = self.version + 1
+        folder = f"v{version:06d}-{uuid.uuid4().hex}"
         for part in self.parts:
-            frames[part].write.mode("overwrite").parquet(self._dir(nxt, part))
-        self.version = nxt
+            frames[part].write.parquet(f"{self.path}/{folder}/{part}")
+        done = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
+        done.write.mode("append").parquet(f"{self.path}/versions")
+        self.version, self.folder = version, folder
 
 
 class InventoryStore(_Versioned):

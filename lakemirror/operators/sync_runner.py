@@ -38,7 +38,8 @@ class JobResult:
 
 def plan_location(spark: SparkSession, src_uri: str, dst_uri: str) -> DataFrame:
     """Plan rows for one source and destination URI."""
-    src = listing_rows(list_tree(spark, src_uri), "s", "c", "src")
+    source = list_tree(spark, src_uri, must_exist=True).where(~F.col("rel_path").rlike(CP.OWN_TEMP_FILES))
+    src = listing_rows(source, "s", "c", "src")
     dst = listing_rows(list_tree(spark, dst_uri), "d", "c", "dst")
     sides = spark.createDataFrame([(0, "source", "s", "c", "src"),
                                    (0, "destination", "d", "c", "dst")],
@@ -62,21 +63,28 @@ def sync_location(spark: SparkSession, src_uri: str, dst_uri: str, results_path:
               .join(plan.select("rel_path", "action", "source_bytes"), "rel_path"))
     pending = {r.phase: r.n for r in phased.groupBy("phase").agg(F.count(F.lit(1)).alias("n"))
                .collect()}
-    parts = []
+    parts, ok = [], []
 
     def run(phase, **kw):
         if not pending.get(phase):
             return True
+        if not all(ok):
+            none = F.lit(None).cast("timestamp")
+            parts.append(phased.where(F.col("phase") == phase).select(
+                "rel_path", "action", F.lit("not_run").alias("outcome"), F.lit(0).cast("bigint").alias("bytes_copied"),
+                none.alias("started_at"), none.alias("finished_at"), F.lit("an earlier phase failed").alias("error")))
+            return False
         stored = CP.store_results(
             CP.copy_files(phased.where(F.col("phase") == phase), src_uri, dst_uri, **kw),
             f"{results_path}/phase={phase}")
         parts.append(stored)
         return stored.where(F.col("outcome") == "failed").isEmpty()
 
-    # Commits in version order from one task: a reader listing the log never sees a later
+    # Commits of each table in version order: a reader listing the log never sees a later
     # commit without the earlier ones; the pointer to the last checkpoint comes last.
-    if run(1, tasks=tasks) and run(2, tasks=1, threads=1, order_by=["log_version", "rel_path"]):
-        run(3, tasks=1)
+    ok.append(run(1, tasks=tasks))
+    ok.append(run(2, tasks=tasks, order_by=["log_version", "rel_path"]))
+    run(3, tasks=1)
     if parts:
         results = parts[0]
         for p in parts[1:]:
@@ -89,15 +97,21 @@ def sync_location(spark: SparkSession, src_uri: str, dst_uri: str, results_path:
 def sync_jobs(spark: SparkSession, copy_jobs: DataFrame, layout: StorageLayout, results_root: str,
               batch: str | None = None, fail_fast: bool = True,
               defaults: J.RunDefaults = J.DEFAULTS) -> DataFrame:
-    """Run the valid jobs (of one batch, if given) in seq order and return their summaries.
+    """Run the valid jobs (of one batch, if given) in seq order and return their summaries; an
+    invalid job is not run and has the reason as its status.
 
     The job list is small; it is read on the driver to run the jobs one after another, while
     each job's listing and copying run on the executors.
     """
-    jobs = J.valid_copy_jobs(copy_jobs, defaults)
+    jobs = J.resolve_copy_jobs(copy_jobs, defaults)
     if batch is not None:
         jobs = jobs.where(F.col("batch") == batch)
-    summaries = []
+    zero = F.lit(0).cast("bigint")
+    summaries = [jobs.where(~F.col("valid")).select(
+        "job_id", F.concat(F.lit("Rejected: "), "reason").alias("status"),
+        *[zero.alias(c) for c in ("files_copied", "files_skipped", "files_failed", "bytes_copied")],
+        F.lit(0.0).alias("elapsed_seconds"))]
+    jobs = jobs.where("valid")
     for job in jobs.orderBy("seq", "job_id").collect():
         src = layout.uri(job.src_account, job.src_container, job.src_path)
         dst = layout.uri(job.dst_account, job.dst_container, job.dst_path)
@@ -109,10 +123,6 @@ def sync_jobs(spark: SparkSession, copy_jobs: DataFrame, layout: StorageLayout,
             report = _union(summaries)
             raise SyncFailed(f"copy job {job.job_id} failed {row.files_failed} files",
                              report.collect())
-    if not summaries:
-        return spark.createDataFrame([], "job_id bigint, status string, files_copied bigint, "
-                                         "files_skipped bigint, files_failed bigint, "
-                                         "bytes_copied bigint, elapsed_seconds double")
     return _union(summaries)
 
 

@@ -34,18 +34,30 @@ def _checkpoint_lines(spark: SparkSession, log_dirs: list[str]) -> DataFrame | N
     lines: one JSON action per row, ``line_no`` negative and unique, ``from_checkpoint`` true."""
     try:
         cp = spark.read.parquet(*log_dirs, pathGlobFilter="*.checkpoint*.parquet")
-    except AnalysisException:
-        return None
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     kinds = [c for c in ACTION_COLUMNS if c in cp.columns]
     if not kinds:
         return None
     action = F.coalesce(*[F.when(F.col(k).isNotNull(),
                                  F.to_json(F.struct(F.col(k).alias(k)))) for k in kinds])
     name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    # A checkpoint in several files counts only once all of them are there.
+    parts = F.regexp_extract(name, r"\.checkpoint\.[0-9]+\.([0-9]+)\.parquet$", 1)
+    folder, version = F.regexp_extract("_metadata.file_path", "^(.*)/", 1), F.split_part(name, F.lit("."), F.lit(1))
+    files = cp.select(folder.alias("_folder"), version.alias("_number"), name.alias("_name"),
+                      F.coalesce(F.try_to_number(parts, F.lit("9999999999")), F.lit(1)).cast("int").alias("_parts"))
+    whole = (files.groupBy("_folder", "_number", "_parts").agg(F.countDistinct("_name").alias("_there"))
+             .where("_there >= _parts").select("_folder", "_number").distinct())
+    cp = (cp.withColumns({"_folder": folder, "_number": version, "_name": name, "_time": F.col("_metadata.file_modification_time"),
+                          "_full": F.col("_metadata.file_path")})
+          .join(whole, ["_folder", "_number"], "left_semi"))
     return cp.select(
-        _decode(F.col("_metadata.file_path")).alias("_path"),
-        F.regexp_extract(name, r"^([0-9]+)\.checkpoint", 1).alias("_v"),
-        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        _decode(F.col("_full")).alias("_path"),
+        F.regexp_extract("_name", r"^([0-9]+)\.checkpoint", 1).alias("_v"),
+        F.col("_time").alias("file_modified_at"),
         (-1 - F.monotonically_increasing_id()).alias("line_no"),
         action.alias("action"), F.lit(True).alias(D.CHECKPOINT_FLAG)
     ).where(F.col("action").isNotNull() & (F.col("_v") != ""))
@@ -122,10 +134,10 @@ def read_snapshot(spark: SparkSession, table_uri: str) -> DataFrame:
             .parquet(*[f"{base}/{unquote(p)}" for p in paths]))
     root = unquote(base.split("://", 1)[-1]).rstrip("/") + "/"
     full = _decode(F.col("_metadata.file_path"))
-    rel = F.substring(full, F.locate(root, full) + F.lit(len(root)), 1 << 30)
+    rel = F.substr(full, F.locate(root, full) + len(root))
     rows = data.withColumn("_file", rel)
     pv = live.select(_decode(F.col("path")).alias("_file"), "partition_values")
-    joined = rows.join(F.broadcast(pv) if len(paths) < 100_000 else pv, "_file")
+    joined = rows.join(pv, "_file")
     return joined.select(*[
         F.col("partition_values").getItem(f.name).cast(f.dataType).alias(f.name)
         if f.name in partitions else F.col(f.name) for f in schema.fields])
@@ -218,11 +230,10 @@ def read_rows(spark: SparkSession, log: DataFrame, tables: list[tuple[str, str,
                 .select(*data_cols, F.col("_metadata.file_path").alias("_fp")))
         root = unquote_root(uri) + "/"
         full = _decode(F.col("_fp"))
-        data = data.withColumn("_file", F.substring(full, F.locate(root, full) + len(root),
-                                                    1 << 30))
+        data = data.withColumn("_file", F.substr(full, F.locate(root, full) + len(root)))
         keyed = files.select(F.col("path").alias("file_path"), _decode(F.col("path"))
                              .alias("_file"), "partition_values")
-        rows = data.join(F.broadcast(keyed) if len(paths) < 100_000 else keyed, "_file")
+        rows = data.join(keyed, "_file")
         out = [F.lit(account).alias("account"), F.lit(container).alias("container"),
                F.lit(table_path).alias("table_path"), "file_path"]
         for c in columns:

@@ -3,8 +3,7 @@
 Listing goes through :mod:`pyarrow.fs` inside ``mapInArrow`` tasks, so every file is seen,
 including ``_delta_log`` entries, names starting with ``_`` or ``.``, and empty files (Spark's
 ``binaryFile`` source skips those, which would lose a table's history). Directories are expanded
-level by level on the executors until there are enough of them to spread the rest, and each
-remaining directory is then listed recursively by one task.
+level by level on the executors, so that no task lists more than its share of directories.
 """
 
 from __future__ import annotations
@@ -52,7 +51,7 @@ def _info_rows(infos, base_len):
     return rel, is_dir, size, mtime
 
 
-def _lister(root_uri: str, recursive: bool):
+def _lister(root_uri: str, must_exist: bool):
     def run(batches):
         from pyarrow import fs
         filesystem, base = _filesystem(root_uri)
@@ -62,10 +61,11 @@ def _lister(root_uri: str, recursive: bool):
             for d in batch.column("dir").to_pylist():
                 path = f"{base}/{d}" if d else base
                 try:
-                    infos = filesystem.get_file_info(fs.FileSelector(path, recursive=recursive,
-                                                                     allow_not_found=True))
+                    infos = filesystem.get_file_info(fs.FileSelector(path))
                 except (FileNotFoundError, NotADirectoryError):
-                    continue
+                    if must_exist and not d:
+                        raise
+                    continue  # gone since its parent was listed
                 r, i, s, m = _info_rows(infos, len(base) + 1)
                 rel += r
                 is_dir += i
@@ -79,33 +79,25 @@ def _lister(root_uri: str, recursive: bool):
     return run
 
 
-def list_tree(spark: SparkSession, root_uri: str, min_dirs: int | None = None,
-              max_levels: int = 4) -> DataFrame:
+def list_tree(spark: SparkSession, root_uri: str, must_exist: bool = False) -> DataFrame:
     """Every file below ``root_uri``: ``rel_path, size_bytes, modified_at``.
 
-    A missing root lists as empty. ``min_dirs`` (default: twice the default parallelism) is how
-    many directories the level-by-level expansion aims for before listing the rest recursively.
+    A missing root lists as empty, unless it ``must_exist``.
     """
-    min_dirs = min_dirs or 2 * spark.sparkContext.defaultParallelism
+    most = 8 * spark.sparkContext.defaultParallelism
     frontier = spark.createDataFrame([("",)], "dir string").coalesce(1)
     width = 1
     files = []
-    for _level in range(max_levels):
-        listed = (frontier.repartition(max(1, min(width, min_dirs)))
-                  .mapInArrow(_lister(root_uri, recursive=False), LISTING_SCHEMA)
+    while width:
+        listed = (frontier.repartition(min(width, most))
+                  .mapInArrow(_lister(root_uri, must_exist), LISTING_SCHEMA)
                   .persist(StorageLevel.MEMORY_AND_DISK))
         files.append(listed.where(~F.col("is_dir")))
         frontier = listed.where(F.col("is_dir")).select(F.col("rel_path").alias("dir"))
         width = frontier.count()
-        if width == 0 or width >= min_dirs:
-            break
-    out = None
-    if width:
-        out = (frontier.repartition(max(1, min(width, 4 * min_dirs)))
-               .mapInArrow(_lister(root_uri, recursive=True), LISTING_SCHEMA)
-               .where(~F.col("is_dir")))
-    for part in files:
-        out = part if out is None else out.unionByName(part)
+    out = files[0]
+    for part in files[1:]:
+        out = out.unionByName(part)
     return out.select("rel_path", "size_bytes", "modified_at")
 
 

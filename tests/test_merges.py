@@ -128,3 +128,24 @@ def test_destination_conflicts_match_brute_force(spark):
            .collect()}
     jobs = [{"id": i, "src": ("s", "c", src), "dst": ("s", "c", dst)} for i, src, dst in specs]
     assert got == brute_force_conflicts(jobs)
+
+
+def test_store_goes_on_after_it_is_opened_again(spark, tmp_path):
+    from lakemirror.operators.inventory_store import _Versioned
+    path = str(tmp_path / "store")
+    first = _Versioned(spark, path, ("numbers",))
+    assert first.current("numbers") is None
+    first.write({"numbers": spark.range(3)})
+    spark.range(9).write.parquet(f"{path}/v000002-half-written/numbers")
+    again = _Versioned(spark, path, ("numbers",))
+    assert again.current("numbers").count() == 3
+    again.write({"numbers": again.current("numbers").union(spark.range(2))})
+    assert _Versioned(spark, path, ("numbers",)).current("numbers").count() == 5
+
+
+def test_forecast_without_history_keeps_every_file(spark):
+    from lakemirror.operators import transfers as TR
+    from lakemirror.sources.tables import schema_of
+    events = spark.createDataFrame([], schema_of("transfer_events"))
+    files = spark.createDataFrame([(1, 10), (2, None)], "job_id bigint, size bigint")
+    assert TR.predict_seconds(files, TR.fit_duration_model(events), "size").count() == 2

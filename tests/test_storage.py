@@ -41,7 +41,7 @@ def make_tree(root, files, mtime=None):
 def test_listing_sees_every_file(spark, tmp_path):
     root = str(tmp_path / "tree")
     make_tree(root, ODD_FILES)
-    got = {r.rel_path: r.size_bytes for r in list_tree(spark, root, min_dirs=2).collect()}
+    got = {r.rel_path: r.size_bytes for r in list_tree(spark, root).collect()}
     assert got == {k: len(v) for k, v in ODD_FILES.items()}
 
 
@@ -260,3 +260,32 @@ def test_file_vanishing_after_planning_is_a_failed_row(spark, tmp_path):
     assert rows["keep.txt"].outcome == "copied"
     assert rows["gone.txt"].outcome == "failed" and rows["gone.txt"].error
     assert not os.path.exists(os.path.join(dst, "gone.txt"))
+
+
+def test_no_commit_is_copied_after_a_failed_one(spark, tmp_path):
+    from lakemirror.operators import copy as CP
+    src, dst = tmp_path / "src", tmp_path / "dst"
+    for table in ("a", "b"):
+        (src / table / "_delta_log").mkdir(parents=True)
+        for v in (0, 2):
+            (src / table / "_delta_log" / f"{v}.json").write_text("{}")
+    (src / "b" / "_delta_log" / "1.json").write_text("{}")  # table a lacks its commit 1
+    plan = spark.createDataFrame([(f"{t}/_delta_log/{v}.json", "copy_new", 2, v) for t in "ab" for v in range(3)],
+                                 "rel_path string, action string, source_bytes bigint, log_version int")
+    done = CP.store_results(CP.copy_files(plan, str(src), str(dst), order_by=["log_version"]), str(tmp_path / "r"))
+    got = {r.rel_path.replace("/_delta_log/", ""): r.outcome for r in done.collect()}
+    assert got == {"a0.json": "copied", "a1.json": "failed", "a2.json": "not_run",
+                   "b0.json": "copied", "b1.json": "copied", "b2.json": "copied"}
+    assert not [p for p in dst.rglob("*") if p.name.endswith(".partial")]
+
+
+def test_missing_source_fails_and_own_leftovers_stay_behind(spark, tmp_path):
+    from lakemirror.operators.sync_runner import plan_location
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        plan_location(spark, str(tmp_path / "absent"), str(tmp_path / "dst")).count()
+    deep = tmp_path / "src" / "/".join("abcdefg")
+    deep.mkdir(parents=True)
+    (deep / "x.partial").write_text("of a user")
+    (deep / f"x.{'0' * 32}.partial").write_text("of a copy that broke off")
+    plan = plan_location(spark, str(tmp_path / "src"), str(tmp_path / "dst")).collect()
+    assert [r.rel_path for r in plan] == ["a/b/c/d/e/f/g/x.partial"]
