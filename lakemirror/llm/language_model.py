@@ -178,15 +178,17 @@ def score_texts(docs: DataFrame, training: DataFrame, states: int = 4) -> DataFr
     """
     spark = docs.sparkSession
     counts = stored(word_counts(training), "word-counts")
-    kind = F.when(F.col("word") == int(END_HASH.view(np.int64)), _END).otherwise(
+    end = int(END_HASH.view(np.int64))
+    kind = F.when(F.col("word") == end, _END).otherwise(
         F.shiftrightunsigned("word", 64 - CLASS_BITS).cast("int")).alias("kind")
     classes = counts.groupBy(kind).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow()
     total, kinds = (int(np.sum(classes[c].to_numpy())) for c in ("n", "kinds"))
     weight = np.full(_PAD, 0.5)  # of a class: what its words' smoothed counts add up to
     weight[classes["kind"].to_numpy()] = classes["n"].to_numpy() + 0.5 * (classes["kinds"].to_numpy() + 1)
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    common = counts.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     keys, n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    table = HashArray(np.append(keys, np.uint64(0)), np.append(n, 0)[:, None])
+    ends = classes["n"].to_numpy()[classes["kind"].to_numpy() == _END].sum()
+    table = HashArray(np.append(keys, END_HASH), np.append(n, ends)[:, None])
     shared = spark.sparkContext.broadcast(
         (fit_states(training, states), table, np.log10(weight), np.log10(total + 0.5 * (kinds + 1))))
     unseen = float(np.log10(0.5))

@@ -68,7 +68,7 @@ def best_matches(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarra
                 keep = scores >= np.partition(scores, len(scores) - n)[len(scores) - n]
                 left, scores = left[keep], scores[keep]
             order = np.lexsort((rows[left], ids[left], -scores))[:n]
-            yield i, [(int(scores[j]), int(ids[left[j]]), int(rows[left[j]])) for j in order]
+            yield i, [(min(max(int(scores[j]), -2**63), 2**63 - 1), int(ids[left[j]]), int(rows[left[j]])) for j in order]
 
 
 def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -113,7 +113,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
 
     ``vectors`` has ``vec_id`` and ``embedding``. Vectors that are NULL, empty, or hold NULL or
     non-finite components take no part, nor do rows without id; only vectors of the same dimension
-    are compared. Equal scores rank by ``vec_id``. Repeated rows are candidates of their own.
+    are compared. Scores end at the limits of a long. Equal scores rank by ``vec_id``. Repeated rows are candidates of their own.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = stored(
