@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.llm.text import ALNUM, text_bytes, word_ranges
+from lakemirror.llm.text import ALNUM, small_batches, text_bytes, word_ranges
 
 WINDOW = 10
 #: Bytes of normalised benchmark text that one automaton holds.
@@ -85,6 +85,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     Columns of these names are replaced.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > MAX_BENCHMARK_BYTES:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemirror.llm.text import HashArray, text_bytes
+from lakemirror.llm.text import HashArray, small_batches, text_bytes
 
 ORDER = 4
 #: Text without a single letter, or no text.
@@ -183,6 +183,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     else keep their nearest language. Columns of these names are replaced; equal texts get equal
     results; ties go to the first language in sorted order.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred string, score double, lang_rejected boolean>")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemirror.llm.text import SPACED, HashArray, chunks, stored, text_bytes, words
+from lakemirror.llm.text import SPACED, HashArray, chunks, small_batches, stored, text_bytes, words
 
 CLASS_BITS = 12
 _END, _PAD = 1 << CLASS_BITS, (1 << CLASS_BITS) + 1  # symbols after the word classes
@@ -177,6 +177,7 @@ def score_texts(docs: DataFrame, training: DataFrame, states: int = 4) -> DataFr
     texts get equal scores; columns of these names are replaced; ``text`` is dropped.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     counts = stored(word_counts(training), "word-counts")
     end = int(END_HASH.view(np.int64))
     kind = F.when(F.col("word") == end, _END).otherwise(

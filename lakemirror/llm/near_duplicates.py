@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemirror.llm.components import connected_components
-from lakemirror.llm.text import SPACED, chunks, mix, stored, text_bytes, words
+from lakemirror.llm.text import SPACED, chunks, mix, small_batches, stored, text_bytes, words
 
 SHINGLE = 5
 #: Documents are linked where 100 * common shingles >= SIMILARITY * all shingles.
@@ -189,6 +189,7 @@ def find_near_duplicates(docs: DataFrame, random_rounds: int = 1) -> DataFrame:
     smallest id too, all of them are kept. ``row_key`` is a hash of id and text. Columns of these names
     are replaced; ``text`` is dropped.
     """
+    small_batches(docs.sparkSession)
     rows = stored(docs.withColumn("_s", sketch(text_bytes()))
                   .withColumn("_doc", F.xxhash64("doc_id", "text")).drop("text"), "sketches")
     full = rows.where("_s.n_shingles > 0")

@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.session import fresh_work_dir
@@ -39,6 +39,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Whole texts are long rows. Python gets them in batches of a thousand (a session setting), so
+    that a worker holds megabytes of them, not tens or hundreds."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text column as UTF-8 bytes, NULL as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
