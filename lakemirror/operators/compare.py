@@ -52,6 +52,12 @@ def month_of_date() -> Column:
     return F.date_format(F.trunc(F.col("date"), "month"), "yyyy-MM-dd")
 
 
+def values_by_column(rows: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """The text of each group column that jobs name; ``""`` stands for a column that ``rows`` lacks."""
+    types = dict(rows.dtypes)
+    return {c: text_of(F.col(c), types[c]) for c in columns} | {"": F.lit(None).cast("string")}
+
+
 def readable_jobs(check_jobs: DataFrame, log: DataFrame,
                   defaults: J.RunDefaults = J.DEFAULTS) -> DataFrame:
     """Valid check jobs whose source and destination tables are both readable, with each side's
@@ -85,13 +91,20 @@ def job_live_files(jobs: DataFrame, log: DataFrame) -> DataFrame:
     return J.check_job_sides(jobs).join(S.live_file_keys(log), TABLE)
 
 
-def tagged_counts(job_live: DataFrame, rows: DataFrame, key: Callable[[], Column],
-                  key_columns: list[str]) -> DataFrame:
-    """Per (job_id, side, group_value): stored-row counts of live files, pre-aggregated per file
-    before the join with the live file set."""
-    per_file = S.file_counts(rows, key_columns)
-    joined = per_file.join(job_live, TABLE + ["file_path"])
-    return joined.select("job_id", "side", key().alias("group_value"), "n")
+def tagged_counts(job_live: DataFrame, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Per (job_id, side, group_value): stored rows of live files.
+
+    Rows are counted per file and value of one column at a time, so jobs that group by different
+    columns don't multiply each other's groups. Counting comes before the join with the live files: it
+    shrinks the rows where they are read, and only counts are shuffled.
+    """
+    each = F.array(*[F.struct(F.lit(name).alias("column"), value.alias("group_value"))
+                     for name, value in values.items()])
+    counts = (rows.select(*TABLE, "file_path", F.inline(each))
+              .groupBy(*TABLE, "file_path", "column", "group_value").agg(F.count(F.lit(1)).alias("n")))
+    column = F.when(F.col("group_column").isin(*values), F.col("group_column")).otherwise("")
+    return counts.join(job_live.withColumn("column", column), [*TABLE, "file_path", "column"]).select(
+        "job_id", "side", "group_value", "n")
 
 
 def compare_counts(tagged: DataFrame, compat: bool = False) -> DataFrame:
@@ -135,11 +148,11 @@ def group_comparison(check_jobs: DataFrame, log: DataFrame, rows: DataFrame,
     """
     jobs = readable_jobs(check_jobs, log, defaults)
     if key == "month":
-        builder, cols = month_of_date, ["date"]
+        values = {"": month_of_date()}
     else:
-        cols = used_group_columns(jobs, rows)
-        builder = group_value_by_column(rows, cols)
-    tagged = tagged_counts(job_live_files(jobs, log), rows, builder, cols)
+        values = values_by_column(rows, used_group_columns(jobs, rows))
+    live = job_live_files(jobs, log)
+    tagged = tagged_counts(live.withColumn("group_column", F.lit("")) if key == "month" else live, rows, values)
     return compare_counts(tagged, compat)
 
 
@@ -194,9 +207,8 @@ def pinned_comparison(check_jobs: DataFrame, log: DataFrame, rows: DataFrame,
                 .where("w.is_add").select("job_id", "side", "group_column", *TABLE,
                                           F.col("path").alias("file_path")))
     dst_live = sides.where("side = 'destination'").join(S.live_file_keys(log), TABLE)
-    cols = used_group_columns(jobs, rows)
     tagged = tagged_counts(src_live.unionByName(dst_live), rows,
-                           group_value_by_column(rows, cols), cols)
+                           values_by_column(rows, used_group_columns(jobs, rows)))
     return compare_counts(tagged).join(pins, "job_id")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.operators import compare as C
 from lakemirror.operators import delta_log as D
+from lakemirror.operators import repair as RP
 from lakemirror.operators import status as ST
 from lakemirror.operators import validate as V
 from lakemirror.operators.jobs import valid_check_jobs
@@ -182,3 +183,13 @@ def unvalidated_table_copies(spark: SparkSession, root: str) -> DataFrame:
     return ST.unvalidated_tables(read_table(spark, root, "copy_jobs"),
                                  read_table(spark, root, "check_jobs"),
                                  read_table(spark, root, "file_listings"))
+
+
+def replica_repair_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Files to copy again or delete so that each failed table copy passes."""
+    return RP.repair_plan(*_inputs(spark, root))
+
+
+def consistent_replica_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Latest moment up to which all copies of a batch are complete, and each copy's state then."""
+    return RP.consistent_snapshot(*_inputs(spark, root))
