@@ -10,9 +10,11 @@ segments first; only the survivors' exact scores are computed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,22 +75,32 @@ def best_matches(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarra
 
 def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Rows of equal dimension, packed into blocks of at most ``size`` vectors."""
-    held: dict[int, list[tuple]] = {}
-
-    def block(dim: int) -> pa.RecordBatch:
-        ids, rows, values = zip(*held.pop(dim))
-        return pa.RecordBatch.from_pydict({
-            "dim": pa.array([dim], pa.int32()), "ids": [np.array(ids, np.int64).tobytes()],
-            "rows": [np.array(rows, np.int64).tobytes()],
-            "vectors": [np.array(values, np.float64).tobytes()]})
+    held: dict[int, list[tuple[np.ndarray, ...]]] = {}
+
+    def blocks(dim: int, least: int) -> Iterator[pa.RecordBatch]:
+        """Blocks of what is held, as long as ``least`` vectors are left."""
+        ids, rows, values = (np.concatenate(c) for c in zip(*held.pop(dim)))
+        first = 0
+        while len(ids) - first >= least:
+            part = slice(first, first + size)
+            yield pa.RecordBatch.from_pydict({
+                "dim": pa.array([dim], pa.int32()), "ids": [ids[part].tobytes()],
+                "rows": [rows[part].tobytes()], "vectors": [values[part].tobytes()]})
+            first += size
+        if first < len(ids):
+            held[dim] = [(ids[first:], rows[first:], values[first:])]
 
     for batch in batches:
-        for vec, row, values in zip(*(batch.column(c).to_pylist() for c in ("vec_id", "_row", "_v"))):
-            held.setdefault(len(values), []).append((vec, row, values))
-            if len(held[len(values)]) == size:
-                yield block(len(values))
+        sizes = pc.list_value_length(batch["_v"]).to_numpy()
+        for dim in np.unique(sizes).tolist():
+            part = batch.filter(pa.array(sizes == dim))
+            held.setdefault(dim, []).append((
+                part["vec_id"].to_numpy(), part["_row"].to_numpy(),
+                part["_v"].flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)))
+            if sum(len(h[0]) for h in held[dim]) >= size:
+                yield from blocks(dim, size)
     for dim in list(held):
-        yield block(dim)
+        yield from blocks(dim, 1)
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -107,6 +119,16 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
                                                  ["query_id", "query_row", "vec_id", "score", "row"])
 
 
+def _grid(n_vectors: int, n_asked: int, least: int) -> tuple[int, int]:
+    """Columns and rows of the grid of tasks in which blocks of queries (one column each) meet blocks of
+    vectors (one row each). A task compares about 16 pairs of blocks, and the shape is the one for
+    which copying blocks to their tasks moves the least data."""
+    pairs = (1 + n_asked // QUERY_BLOCK) * (1 + n_vectors // VECTOR_BLOCK)
+    tasks = max(least, pairs // 16)
+    across = max(1, min(round(sqrt(tasks * n_asked / max(1, n_vectors))), 1 + n_asked // QUERY_BLOCK))
+    return across, -(-tasks // across)
+
+
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best other rows for each row that ``is_query``
     marks, by the inner product of ``floor(scale * x)``; all, if there are fewer.
@@ -123,13 +145,18 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
                 F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("_v"))
         .withColumn("_row", F.monotonically_increasing_id()), "vectors")
     asked = rows.where("_query").drop("_query")
+    n_vectors, n_asked = rows.count(), asked.count()
+    across, down = _grid(n_vectors, n_asked, rows.sparkSession.sparkContext.defaultParallelism)
     packed = "dim int, ids binary, rows binary, vectors binary"
-    queries = stored(
-        asked.repartition(1 + asked.count() // QUERY_BLOCK)
-        .mapInArrow(lambda b: _packed(b, QUERY_BLOCK), packed)
-        .toDF("dim", "q_ids", "q_rows", "q_vectors"), "queries")
-    blocks = rows.drop("_query").mapInArrow(lambda b: _packed(b, VECTOR_BLOCK), packed)
-    found = (blocks.join(queries, "dim").repartition(F.xxhash64("rows", "q_rows"))
+    queries = (asked.repartition(1 + n_asked // QUERY_BLOCK).mapInArrow(lambda b: _packed(b, QUERY_BLOCK), packed)
+               .toDF("dim", "q_ids", "q_rows", "q_vectors")
+               .withColumn("column", F.pmod(F.xxhash64("q_rows"), F.lit(across)).cast("int"))
+               .withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(down - 1)))))
+    blocks = (rows.drop("_query").mapInArrow(lambda b: _packed(b, VECTOR_BLOCK), packed)
+              .withColumn("row", F.pmod(F.xxhash64("rows"), F.lit(down)).cast("int"))
+              .withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(across - 1)))))
+    # Merged, not broadcast: each side repeats, so its size before that says little.
+    found = (blocks.join(queries.hint("merge"), ["dim", "row", "column"]).drop("row", "column")
              .mapInArrow(lambda b: _search(b, k), _RESULT))
     order = Window.partitionBy("query_id", "query_row").orderBy(F.desc("score"), "vec_id", "row")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
