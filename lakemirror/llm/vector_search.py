@@ -45,9 +45,11 @@ def _exact(q: np.ndarray, x: np.ndarray) -> np.ndarray:
 
 
 def best_matches(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                 rows: np.ndarray, k: int) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
+                 rows: np.ndarray, k: int, least: np.ndarray | None = None) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
     """For each query ``k`` best ``(score, id, row)`` of a block, ties to the smaller id; a query's
-    own row is left out."""
+    own row is left out. ``least`` holds per query the k-th best score of the blocks before, and is
+    raised here: what stays below it is left out."""
+    least = np.full(len(queries), -np.inf) if least is None else least
     q_parts = [_summary(queries, s) for s in SEGMENTS]
     x_parts = [_summary(vectors, s) for s in SEGMENTS]
     slack = 1e-9 * (1 + np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0)
@@ -60,16 +62,23 @@ def best_matches(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarra
             n = min(k, int(len(rows) - own.sum()))
             if not n:
                 continue
-            seeds = np.argpartition(-bound, n - 1)[:n]
-            least = float(_exact(np.broadcast_to(queries[i], (n, queries.shape[1])), vectors[seeds]).min())
-            left = np.flatnonzero((bound >= least - slack) & ~own)
+            if least[i] == -np.inf:
+                seeds = np.argpartition(-bound, n - 1)[:n]
+                enough = float(_exact(np.broadcast_to(queries[i], (n, queries.shape[1])), vectors[seeds]).min())
+            else:
+                enough = least[i]
+            left = np.flatnonzero((bound >= enough - slack) & ~own)
             for q, x in zip(q_parts[1:], x_parts[1:]):
-                left = left[x[left] @ q[i] >= least - slack]
+                left = left[x[left] @ q[i] >= enough - slack]
+            if not len(left):
+                continue
             scores = _exact(np.broadcast_to(queries[i], (len(left), queries.shape[1])), vectors[left])
             if len(left) > 4 * k:  # keep what reaches the k-th score, ties included
                 keep = scores >= np.partition(scores, len(scores) - n)[len(scores) - n]
                 left, scores = left[keep], scores[keep]
             order = np.lexsort((rows[left], ids[left], -scores))[:n]
+            if len(order) == k:
+                least[i] = max(least[i], float(scores[order[-1]]) - slack)
             yield i, [(min(max(int(scores[j]), -2**63), 2**63 - 1), int(ids[left[j]]), int(rows[left[j]])) for j in order]
 
 
@@ -104,6 +113,7 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    least: dict[bytes, np.ndarray] = {}  # by block of queries
     for batch in batches:
         for pair in batch.to_pylist():
             shape = (-1, pair["dim"])
@@ -112,7 +122,8 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
             found = [(q_ids[i], q_rows[i], vec, score, row)
                      for i, best in best_matches(np.frombuffer(pair["q_vectors"]).reshape(shape), q_rows,
                                                  np.frombuffer(pair["vectors"]).reshape(shape), ids,
-                                                 rows, k)
+                                                 rows, k, least.setdefault(
+                                                     pair["q_rows"], np.full(len(q_rows), -np.inf)))
                      for score, vec, row in best]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
@@ -121,10 +132,10 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
 
 def _grid(n_vectors: int, n_asked: int, least: int) -> tuple[int, int]:
     """Columns and rows of the grid of tasks in which blocks of queries (one column each) meet blocks of
-    vectors (one row each). A task compares about 16 pairs of blocks, and the shape is the one for
+    vectors (one row each). A task compares up to 16 pairs of blocks, and the shape is the one for
     which copying blocks to their tasks moves the least data."""
     pairs = (1 + n_asked // QUERY_BLOCK) * (1 + n_vectors // VECTOR_BLOCK)
-    tasks = max(least, pairs // 16)
+    tasks = max(4 * least, pairs // 16)
     across = max(1, min(round(sqrt(tasks * n_asked / max(1, n_vectors))), 1 + n_asked // QUERY_BLOCK))
     return across, -(-tasks // across)
 
