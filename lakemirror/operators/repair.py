@@ -10,6 +10,7 @@ from lakemirror.operators import delta_log as D
 from lakemirror.operators import jobs as J
 from lakemirror.operators import snapshot as S
 from lakemirror.operators import validate as V
+from lakemirror.session import checkpoint_root
 
 TABLE = D.TABLE
 
@@ -29,8 +30,11 @@ def repair_plan(check_jobs: DataFrame, log: DataFrame, rows: DataFrame,
     """Files to copy again or delete so that each failed copy of a readable table passes: ``job_id,
     rel_path`` and ``action`` (``copy_missing``, ``copy_changed``, ``delete_extra``)."""
     failed = V.job_verdicts(V.validate_batch(check_jobs, log, rows, defaults=defaults)).where("not passed")
+    # Used several times below: without the checkpoint, each use would validate all copies again.
+    checkpoint_root(check_jobs.sparkSession)
+    failed = failed.select("job_id").checkpoint()
     sides = J.check_job_sides(J.valid_check_jobs(check_jobs, defaults).join(
-        failed.select("job_id"), "job_id", "left_semi")).drop("group_column")
+        failed, "job_id", "left_semi")).drop("group_column")
     readable = D.readable_tables(log).select(*TABLE)
     sound = sides.where("side = 'source'").join(readable, TABLE, "left_semi").select("job_id")
     sides = sides.join(sound, "job_id", "left_semi")
