@@ -32,12 +32,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    groups = find_near_duplicates(docs.select("doc_id", "text"))
-    chosen = groups.where("kept").groupBy("component_id").agg(F.min("row_key").alias("row_key"))
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Groups are told apart by their links, as ids may be missing or repeated. Documents without words
+    have no duplicates and all stay.
+    """
+    has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    worded = docs.where(has_words)
+    groups = find_near_duplicates(worded.select("doc_id", "text"))
+    chosen = groups.where("kept").groupBy("group_key").agg(F.min("row_key").alias("row_key"))
+    keyed = worded.withColumn("row_key", F.xxhash64("doc_id", "text"))
     return (keyed.join(chosen.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
-            .select(*docs.columns))
+            .select(*docs.columns).union(docs.where(~has_words)))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

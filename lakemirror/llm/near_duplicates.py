@@ -186,8 +186,9 @@ def find_near_duplicates(docs: DataFrame, random_rounds: int = 1) -> DataFrame:
 
     Words are split at white space, A-Z in lower case. NULL, empty and blank texts have no shingles
     and are linked with nothing. Repeated rows are copies of each other; where they repeat the
-    smallest id too, all of them are kept. ``row_key`` is a hash of id and text. Columns of these names
-    are replaced; ``text`` is dropped.
+    smallest id too, all of them are kept. ``row_key`` is a hash of id and text; ``group_key`` is the
+    same for linked rows only, whatever their ids, and NULL without shingles. Columns of these names are
+    replaced; ``text`` is dropped.
     """
     small_batches(docs.sparkSession)
     rows = stored(docs.withColumn("_s", sketch(text_bytes()))
@@ -242,4 +243,5 @@ def _linked(rows: DataFrame, members: DataFrame, texts: DataFrame, random_rounds
             .withColumn("n_shingles", F.col("_s.n_shingles"))
             .withColumn("component_id", F.coalesce("_low", "doc_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .withColumnRenamed("_doc", "row_key").drop("_s", "_part", "_low", "set_id", "component"))
+            .withColumns({"row_key": F.col("_doc"), "group_key": F.col("_part")})
+            .drop("_doc", "_s", "_part", "_low", "set_id", "component"))

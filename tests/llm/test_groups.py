@@ -6,6 +6,7 @@ from hashlib import sha256
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from lakemirror.llm.chat import MARKS, escape, format_conversations, read_back, unescape
 from lakemirror.llm.mixing import mix_sources, schedule, shares
 from lakemirror.llm.near_duplicates import find_near_duplicates
@@ -45,6 +46,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert find_near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    a, b, c, d, e = (prose(200 + k, 60) for k in range(5))
+    rows = [(None, a), (None, a + " more"), (None, b), (None, b), (7, c), (7, d), (7, d), (8, d), (9, e), (None, e),
+            (None, None), (None, " "), (None, " "), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [(r.doc_id, r.text) for r in drop_near_duplicates(spark, docs, "").collect()]
+    first = [t for t in kept if t[1] in (a, a + " more")]
+    assert len(first) == 1
+    want = [*first, (None, b), (7, c), (7, d), (9, e), (None, None), (None, " "), (None, " "), (7, "")]
+    assert sorted(kept, key=repr) == sorted(want, key=repr)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(120, 9)).astype(np.float32)]
