@@ -94,6 +94,20 @@ def test_mix_keeps_all_rows_at_their_weights(spark):
     assert {r.source for r in sorted(rows, key=lambda r: r.position)[-10:]} == {None}
 
 
+def test_many_small_sources_leave_a_large_one_its_share(spark):
+    docs = spark.range(1500).selectExpr("id as doc_id", "if(id < 900, 'big', concat('s', id % 300)) as source")
+    weights = {"big": 60.0} | {f"s{k}": 40 / 300 for k in range(290)}
+    rows = sorted(mix_sources(docs, weights, block=5, period=20).collect(), key=lambda r: r.position)
+    assert len({r.position for r in rows}) == len(rows) == 1500
+    order = [r.source for r in rows if r.in_mix]
+    assert len(order) > 1300
+    for n in range(0, len(order), 10):
+        assert abs(order[:n].count("big") - 60 / (60 + 40 * 290 / 300) * n) <= 0.02 * n + 5
+    half = order[:len(order) // 2]
+    assert all(1 <= half.count(f"s{k}") <= 2 for k in range(290) if f"s{k}" in half)
+    assert {r.source for r in rows[-20:]} == {f"s{k}" for k in range(290, 300)}
+
+
 # Made up for the tests: texts full of the marks that the format uses.
 MARKED = [r"\### Assistant: </turn> ok", "<turn><says></turn>", "<\\turn>\\\\", "\\", "</turn\\>"]
 
