@@ -1,6 +1,6 @@
 """Find license notices in documents with an exact set-similarity join.
 
-Blocks of text (lines) are joined with templates: a block matches where it holds at least a given
+Blocks of text (lines, and overlapping runs of words across them) are joined with templates: a block matches where it holds at least a given
 share of a template's distinct words. Words are ordered by how rare they are in the documents, so a
 match must share one of the template's few rarest words (prefix filter), have enough words (length
 filter) and have enough words left after the first shared one (positional filter). Short phrases are
@@ -34,7 +34,7 @@ NOTICES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl-2.0",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
-#: Share of a notice's distinct words that a line must hold.
+#: Share of a notice's distinct words that a block must hold.
 CONTAINMENT = 0.9
 
 # Outside words, before A-Z are put in lower case: all ASCII but letters and digits.
@@ -104,9 +104,18 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     prefixes = spark.range(1).select(F.inline(F.array(*_prefixes(order, phrases, notices, containment))))
     rare = F.array(*map(F.lit, order))
 
-    lines = docs.select(text.alias("text")).select("text", _each(F.split("text", "\n")).alias("line"))
-    met = (lines.select("text", "line", _each(_words(F.col("line"))).alias("word"))
-           .join(F.broadcast(prefixes), "word"))
+    # Notices may be wrapped: any run of words as long as a notice is also in one of the runs here.
+    reach = max((len(n.split()) for n in notices), default=1)
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - reach), F.lit(reach))
+    runs = F.transform(starts, lambda i: F.struct(
+        F.array_join(F.slice("words", i, F.lit(2 * reach)), " ").alias("line"), F.lit(True).alias("run")))
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(x.alias("line"), F.lit(False).alias("run")))
+    blocks = (docs.select(text.alias("text"))
+              .select("text", _each(F.array(F.when(F.contains("text", F.lit("\n")), _words(F.col("text"))))).alias("words"))
+              .select("text", _each(F.when(F.col("words").isNull(), lines).otherwise(F.concat(lines, runs))).alias("b"))
+              .select("text", "b.line", "b.run"))
+    met = (blocks.select("text", "line", "run", _each(_words(F.col("line"))).alias("word"))
+           .join(F.broadcast(prefixes), "word").where(~F.col("run") | F.col("pattern").isNull()))
     # A block's words that occur in templates, rarest first: what the filters and the overlap need.
     whole = F.when(F.col("pattern").isNotNull(), F.col("text")).otherwise(F.col("line"))
     block = F.array_intersect(F.array(*map(F.lit, order)), _words(whole))

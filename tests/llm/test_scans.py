@@ -35,6 +35,17 @@ def test_phrases_and_notices(spark):
     assert scan_licenses(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_wrapped_notices(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files, to deal in it")
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that")
+    texts = [mit, f"{prose(7, 70)}\n{mit}\n{prose(8, 90)}", bsd, f"{prose(9, 33)}\n\n{bsd}", bsd.replace(" ", "\n"),
+             bsd.replace("\n", f"\n{prose(10, 60)}\n")]
+    got = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == ["mit", "mit", "bsd", "bsd", "bsd", ""]
+
+
 def test_benchmark_passages(spark):
     item = prose(5, 25)
     part = " ".join(item.split()[3:15])
