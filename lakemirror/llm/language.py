@@ -24,6 +24,10 @@ ORDER = 4
 UNDETERMINED = "und"
 _BITS = np.uint64(16)
 _OTHER = 1  # letters that no training text has
+#: Languages with fewer texts have none to spare for measuring alone.
+FEW = 5
+#: How far above the usual cross-entropy per letter any text of a language may be.
+TOLERANCE = 0.6
 
 
 @cache
@@ -70,18 +74,41 @@ class LanguageModel:
     alphabet: str
     ngrams: list[HashArray]     # by order: log probability per language
     contexts: list[HashArray]   # by order: log weight of the next lower order per language
-    usual: np.ndarray           # cross-entropy per letter: mean and deviation per language
+    usual: np.ndarray           # cross-entropy per letter: mean, deviation and limit per language
 
     @classmethod
-    def fit(cls, texts: list[bytes], langs: list[str], discount: float = 0.75) -> LanguageModel:
-        """Count n-grams in four fifths of the texts; measure the usual cross-entropy on the rest."""
-        languages = sorted(set(langs))
+    def fit(cls, texts: list[bytes], langs: list[str]) -> LanguageModel:
+        """Count n-grams in four fifths of each language's texts; measure the usual cross-entropy on
+        the rest. Languages with fewer than :data:`FEW` texts learn from all of them and are measured
+        by leaving out half of their words at a time. They never claim a text that they predict worse
+        than chance; those that hardly predict their own words are left out."""
         letters = {c.lower()[0] for t in texts for c in set(t.decode("utf-8", "replace")) if c.isalpha()}
         alphabet = "".join(sorted(letters))[:60000]
-        model = cls(languages, alphabet, [], [], np.array([[np.inf, 0.0]] * len(languages)))
-        kept = [i for i in range(len(texts)) if i % 5 or len(texts) < 50]
-        grams, bounds = _ngrams([texts[i] for i in kept], alphabet)
-        of = np.repeat([languages.index(langs[i]) for i in kept], np.diff(bounds)).astype(np.int64)
+        own: dict[str, list[bytes]] = {}
+        for text, lang in zip(texts, langs):
+            if any(map(str.isalpha, text.decode("utf-8", "replace"))):
+                own.setdefault(lang, []).append(text)
+        if not own:
+            raise ValueError("no labelled text to learn languages from")
+        usual = {lang: _left_out(lang, own[lang], alphabet) for lang in own if len(own[lang]) < FEW}
+        chance = np.log(len(alphabet) + 2)
+        vague = {lang for lang, (mean, _) in usual.items() if mean + TOLERANCE >= chance}
+        languages = sorted(own.keys() - vague or own)
+        kept = [(t, k) for k, lang in enumerate(languages) for i, t in enumerate(own[lang])
+                if i % 5 or lang in usual]
+        model = cls._count([t for t, _ in kept], [k for _, k in kept], languages, alphabet)
+        for k, lang in enumerate(languages):
+            model.usual[k] = ((*usual[lang], chance) if lang in usual else
+                              (*_usual(*model._entropies(own[lang][::5], k)), np.inf))
+        return model
+
+    @classmethod
+    def _count(cls, texts: list[bytes], of_text: list[int], languages: list[str], alphabet: str,
+               discount: float = 0.75) -> LanguageModel:
+        """Models from the n-grams of all texts, given the place of each text's language."""
+        model = cls(languages, alphabet, [], [], np.zeros((len(languages), 3)))
+        grams, bounds = _ngrams(texts, alphabet)
+        of = np.repeat(np.array(of_text, np.int64), np.diff(bounds))
         keys, at = np.unique(grams, return_inverse=True)
         counts = np.zeros((len(keys), len(languages)))
         np.add.at(counts, (at, of), 1)
@@ -100,16 +127,14 @@ class LanguageModel:
             lower_keys = keys
             model.ngrams.append(HashArray(keys, np.log(lower).astype(np.float32)))
             model.contexts.append(HashArray(before, np.log(weight).astype(np.float32)))
-        tested = [i for i in range(len(texts)) if not i % 5]
-        sums, lengths = model.log_likelihoods([texts[i] for i in tested])
-        for k, lang in enumerate(languages):
-            own = [j for j, i in enumerate(tested) if langs[i] == lang and lengths[j]]
-            if own:
-                each, size = -sums[own, k] / lengths[own], lengths[own]
-                mean = np.average(each, weights=size)
-                model.usual[k] = mean, np.sqrt(np.mean((each - mean) ** 2 * size))
         return model
 
+    def _entropies(self, texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Cross-entropy per letter in language ``k`` of each text with letters, and their lengths."""
+        sums, lengths = self.log_likelihoods(texts)
+        some = lengths > 0
+        return -sums[some, k] / lengths[some], lengths[some]
+
     def _log_probabilities(self, grams: np.ndarray, order: int) -> np.ndarray:
         if not order:
             return np.full((len(grams), len(self.languages)), -np.log(len(self.alphabet) + 2), np.float32)
@@ -144,19 +169,39 @@ class LanguageModel:
             first = end
         return sums, lengths
 
-    def identify(self, texts: list[bytes], tolerance: float = 0.6, deviations: float = 6.0
+    def identify(self, texts: list[bytes], tolerance: float = TOLERANCE, deviations: float = 6.0
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language (index, -1 without letters), posterior probability, and whether rejected."""
         sums, lengths = self.log_likelihoods(texts)
         best = sums.argmax(1)
         score = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
         entropy = -sums[np.arange(len(best)), best] / np.maximum(lengths, 1)
-        mean, spread = self.usual[best].T
-        rejected = entropy > mean + tolerance + deviations * spread / np.sqrt(np.maximum(lengths, 1))
+        mean, spread, limit = self.usual[best].T
+        highest = mean + tolerance + deviations * spread / np.sqrt(np.maximum(lengths, 1))
+        rejected = entropy > np.minimum(highest, limit)
         none = lengths == 0
         return np.where(none, -1, best), np.where(none, 0.0, score), rejected | none
 
 
+def _usual(each: np.ndarray, lengths: np.ndarray) -> tuple[float, float]:
+    """Mean cross-entropy per letter, and its deviation for a text of one letter."""
+    mean = np.average(each, weights=lengths)
+    return mean, np.sqrt(np.mean((each - mean) ** 2 * lengths))
+
+
+def _left_out(lang: str, texts: list[bytes], alphabet: str) -> tuple[float, float]:
+    """Usual cross-entropy of one half of the texts' words under a model of the other half. Each word
+    counts once: texts that repeat themselves or each other would look too easy."""
+    found = list(dict.fromkeys(w for t in texts for w in t.decode("utf-8", "replace").lower().split()
+                               if any(map(str.isalpha, w))))
+    if len(found) == 1:
+        found = list(found[0])
+    halves = [" ".join(found[i::2]).encode("utf-8", "replace") for i in (0, 1)]
+    parts = [LanguageModel._count([other], [0], [lang], alphabet)._entropies([half], 0)
+             for half, other in (halves, halves[::-1])]
+    return _usual(*map(np.concatenate, zip(*parts)))
+
+
 def fit_languages(labelled: DataFrame, texts_per_language: int = 400) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of at most ``texts_per_language`` whole texts per language (of
     equal chance, chosen by a hash of ``doc_id``). Rows without text or language are left out.
