@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from lakemirror.llm.chat import format_conversations, read_back
 from lakemirror.llm.decontaminate import find_contamination
+from lakemirror.llm.hard_negatives import mine_hard_negatives
 from lakemirror.llm.language import fit_languages, identify_language
 from lakemirror.llm.language_model import score_texts
+from lakemirror.llm.lexical_search import rank_documents
 from lakemirror.llm.licenses import scan_licenses
 from lakemirror.llm.mixing import mix_sources
 from lakemirror.llm.near_duplicates import find_near_duplicates
 from lakemirror.llm.quality import fit_quality, score_quality
+from lakemirror.llm.text_rules import check_texts, language_references
 from lakemirror.llm.url_filter import fit_urls, judge_urls, labelled_urls
 from lakemirror.llm.vector_search import nearest_vectors
 from lakemirror.sources.tables import read_table
@@ -96,3 +99,20 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = fit_languages(docs.where(~_held_out(3)))
     return identify_language(docs.select("doc_id", "text"), model).select(
         "doc_id", _held_out(3).alias("held_out"), "lang_pred", "score", "lang_rejected")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Ten best documents for each benchmark item."""
+    return rank_documents(read_table(spark, root, "documents").select("doc_id", "text"),
+                          read_table(spark, root, "benchmark"))
+
+
+def text_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents look like proper texts of their language."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    return check_texts(docs, language_references(docs)).drop("text", "lang")
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth embedding."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
