@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from lakemirror.llm.text import stored
 
-#: White space between words: blank, and tab to carriage return.
-BLANKS = r"[\x20\x09-\x0D]+"
+#: White space between words, besides blanks.
+BLANKS = "\t\n\v\f\r"
 #: Classes of characters that are neither lower-case letters nor white space: the runs outside each. Two more
 #: classes are lower-case letters with white space, and all the rest.
 CLASSES = {"upper": r"[^\p{Lu}]+", "other letter": r"[^\p{Lo}\p{Lm}\p{M}]+", "digit": r"[^\p{N}]+",
@@ -34,7 +34,10 @@ def _let(value: Column, use) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(text, BLANKS), lambda w: w != "")
+    """Runs of anything but white space. One blank as the only separator splits much faster than a pattern."""
+    for blank in BLANKS:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _characters(text: Column) -> Column:
@@ -54,10 +57,11 @@ def _characters(text: Column) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Number of words inside windows of :data:`WINDOW` words that occur at least twice."""
     def doubled(hashes: Column, reach: int) -> Column:
-        """Hashes of windows twice as long, from those of ``reach`` words."""
+        """Hashes of windows twice as long, from those of ``reach`` words; each word's bits end up shifted by its
+        place in the window."""
         return _let(hashes, lambda h: F.zip_with(
             F.slice(h, 1, F.greatest(F.lit(0), F.size(h) - reach)), F.slice(h, reach + 1, F.size(h)),
-            lambda a, b: F.xxhash64(a, b)))
+            lambda a, b: a.bitwiseXOR(F.shiftleft(b, reach))))
 
     hashes, reach = F.transform(words, lambda w: F.xxhash64(w)), 1
     while reach < WINDOW:
@@ -77,7 +81,9 @@ def _repeated_words(words: Column) -> Column:
 
 def _common_counts(words: Column, names: Column) -> Column:
     """How often each of ``names`` stands in a text, and how many other words it has."""
-    places = F.filter(F.transform(words, lambda w: F.array_position(names, w)), lambda i: i > 0)
+    longest = F.array_max(F.transform(names, F.octet_length))
+    short = _let(longest, lambda n: F.filter(words, lambda w: F.octet_length(w) <= n))  # most words can't match
+    places = F.filter(F.transform(short, lambda w: F.array_position(names, w)), lambda i: i > 0)
     return _let(places, lambda p: F.concat(
         F.transform(names, lambda _, i: F.size(p) - F.size(F.array_remove(p, (i + 1).cast("long")))),
         F.array(F.size(words) - F.size(p)))).cast("array<double>")
