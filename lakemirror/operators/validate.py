@@ -15,6 +15,9 @@ two empty tables pass. ``row_level_diff`` and ``group_content_mismatches`` cover
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +35,21 @@ SHOWN = 20
 
 class ValidationFailed(RuntimeError):
     """A table copy failed. ``job_id`` names it, ``report_path`` holds the verdicts of all jobs that
-    ran, and ``samples`` some of the rows that differ, by check."""
+    ran, ``differences`` all rows that differ, by check, and ``samples`` some of them."""
+
+    def __init__(self, job_id: int, report_path: str, differences: dict[str, DataFrame]):
+        super().__init__(f"table copy {job_id} failed: {', '.join(differences)}; report in {report_path}")
+        self.job_id, self.report_path, self.differences = job_id, report_path, differences
+        self.samples = {c: df.orderBy("item").limit(SHOWN).collect() for c, df in differences.items()}
+
+
+def of_jobs(check_jobs: DataFrame, frame: DataFrame, defaults: J.RunDefaults = J.DEFAULTS) -> DataFrame:
+    """The rows of ``frame`` (log lines or stored rows) that belong to tables of a few jobs.
 
-    def __init__(self, job_id: int, report_path: str, samples: dict[str, list]):
-        super().__init__(f"table copy {job_id} failed: {', '.join(samples)}; report in {report_path}")
-        self.job_id, self.report_path, self.samples = job_id, report_path, samples
+    The tables' keys become plain comparisons, so that a scan skips what holds other tables."""
+    tables = J.check_job_sides(J.valid_check_jobs(check_jobs, defaults)).select(*D.TABLE).distinct().collect()
+    wanted = [reduce(and_, (F.col(k).eqNullSafe(F.lit(t[k])) for k in D.TABLE)) for t in tables]
+    return frame.where(reduce(or_, wanted, F.lit(False)))
 
 
 def validate_batch(check_jobs: DataFrame, log: DataFrame, rows: DataFrame, compat: bool = False,
@@ -140,14 +153,13 @@ def run_in_order(check_jobs: DataFrame, log: DataFrame, rows: DataFrame, report_
     order = J.resolve_check_jobs(check_jobs, defaults).select("batch", "seq", "job_id")
     for job_id in [r.job_id for r in order.orderBy("batch", "seq", "job_id").toLocalIterator()]:
         job = check_jobs.where(F.col("job_id") == job_id)
-        verdicts = validate_batch(job, log, rows, defaults=defaults).collect()  # three rows at most
+        own = of_jobs(job, rows, defaults)
+        verdicts = validate_batch(job, log, own, defaults=defaults).collect()  # three rows at most
         check_jobs.sparkSession.createDataFrame(
             verdicts, "job_id bigint, check_name string, batch string, seq int, passed boolean, "
                       "discrepancies bigint").coalesce(1).write.mode("append").parquet(report_path)
         if failed := [v.check_name for v in verdicts if not v.passed]:
-            found = differences(job, log, rows, failed, defaults)
-            raise ValidationFailed(job_id, report_path, {
-                c: df.orderBy("item").limit(SHOWN).collect() for c, df in found.items()})
+            raise ValidationFailed(job_id, report_path, differences(job, log, own, failed, defaults))
 
 
 def validate_storage(spark, check_jobs: DataFrame, layout, compat: bool = False,

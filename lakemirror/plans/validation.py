@@ -136,11 +136,11 @@ def validate_batch_compat(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_table(spark: SparkSession, root: str, job_id: int | None = None) -> DataFrame:
     """The verdicts of one table copy: the given job, or else the valid one with the smallest id."""
-    jobs, log, rows = _inputs(spark, root)
+    jobs, log, rows = _inputs(spark, root, materialized=False)
     if job_id is None:
         job_id = valid_check_jobs(jobs).agg(F.min("job_id")).first()[0]
     one = jobs.where(F.col("job_id") == F.lit(job_id).cast("bigint"))
-    return V.validate_batch(one, log, rows).select("check_name", "passed", "discrepancies")
+    return V.validate_batch(one, D.materialize(V.of_jobs(one, log)), V.of_jobs(one, rows)).select("check_name", "passed", "discrepancies")
 
 
 def validate_batch_fail_fast(spark: SparkSession, root: str) -> DataFrame:
@@ -162,8 +162,7 @@ def validation_run_report(spark: SparkSession, root: str) -> DataFrame:
         try:
             V.run_in_order(own, log, rows, fresh_work_dir(spark, "validation-run"))
         except V.ValidationFailed as failure:
-            job = own.where(F.col("job_id") == failure.job_id)
-            out += V.differences(job, log, rows, list(failure.samples)).values()
+            out += failure.differences.values()
     return reduce(DataFrame.union, out) if out else spark.createDataFrame(
         [], "batch string, job_id bigint, check_name string, item string, source_count bigint, "
             "destination_count bigint")

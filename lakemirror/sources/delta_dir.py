@@ -2,8 +2,8 @@
 
 The commit files ``_delta_log/<version>.json`` are read as text, one row per file (a commit
 file is small), and split into lines, giving the same layout as the ``delta_log`` table; all
-log operators then apply unchanged. The snapshot reads the live data files as Parquet with the
-table's own schema and takes partition values from the add actions, so values such as ``007``
+log operators then apply unchanged. Tasks read the live data files (:mod:`lakemirror.sources.data_files`)
+with the table's own schema and take partition values from the add actions, so values such as ``007``
 or ``a b+c`` stay strings instead of being re-inferred from folder names.
 
 Parquet checkpoints are read too: their rows become log lines of the checkpoint's version,
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemirror.operators import delta_log as D
+from lakemirror.sources.data_files import read_data_files
 from lakemirror.sources.storage import _filesystem
 
 
@@ -99,18 +100,55 @@ class UnreadableTable(RuntimeError):
     pass
 
 
-def _schema_from(schema_string: str) -> T.StructType:
-    return T.StructType.fromJson(json.loads(schema_string))
+#: Table features that readers must know and this one does.
+FEATURES = {"columnMapping", "deletionVectors", "timestampNtz", "vacuumProtocolCheck"}
+_VECTOR = "struct<storageType string, pathOrInlineDv string, offset int, sizeInBytes int>"
+_FILE_ACTION = (f"add struct<path string, partitionValues map<string, string>, size bigint, deletionVector {_VECTOR}>, "
+                f"remove struct<path string, deletionVector {_VECTOR}>")
 
 
 def _decode(c):
     return F.url_decode(F.replace(c, F.lit("+"), F.lit("%2B")))
 
 
-def read_snapshot(spark: SparkSession, table_uri: str) -> DataFrame:
-    """The current rows of the Delta table at ``table_uri``.
-
-    Raises :class:`UnreadableTable` on a gap in the log or a reader version above 1.
+def _live_entries(log: DataFrame) -> DataFrame:
+    """Live files of each table: ``path``, ``file`` (its storage name), ``partition_values``, ``size_bytes`` and
+    ``vector``. A commit may remove a file with one deletion vector and add it with another, in any order, so a
+    file and its vector are one entry."""
+    lines = D.distinct_lines(log).withColumn("a", F.from_json("action", _FILE_ACTION))
+    vector = F.coalesce("a.add.deletionVector", "a.remove.deletionVector")
+    last = (lines.where(F.col("a.add").isNotNull() | F.col("a.remove").isNotNull())
+            .groupBy(*D.TABLE, F.coalesce("a.add.path", "a.remove.path").alias("path"), vector.alias("vector"))
+            .agg(F.max_by("a.add", F.struct("version", "line_no")).alias("add")))
+    return last.where("add is not null").select(
+        *D.TABLE, "path", _decode(F.col("path")).alias("file"), F.col("add.partitionValues").alias("partition_values"),
+        F.col("add.size").alias("size_bytes"), "vector")
+
+
+def _stored_rows(files: DataFrame, schema_string: str, partitions: list[str], configuration: dict | None,
+                 keep: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Columns ``keep`` of ``files`` and the table's (given) ``columns``, for all rows of the files."""
+    schema = T.StructType.fromJson(json.loads(schema_string))
+    if columns is not None:
+        schema = T.StructType([f for f in schema.fields if f.name in columns])
+    mode = (configuration or {}).get("delta.columnMapping.mode", "none")
+    data = T.StructType([f for f in schema.fields if f.name not in partitions])
+    rows = read_data_files(files, data, [*keep, "partition_values"], by_id=mode == "id")
+
+    def value(f: T.StructField):
+        if f.name not in partitions:
+            return F.col(f.name)
+        name = (f.metadata or {}).get("delta.columnMapping.physicalName", f.name)
+        return F.col("partition_values").getItem(name).cast(f.dataType).alias(f.name)
+
+    return rows.select(*keep, *map(value, schema.fields))
+
+
+def read_snapshot(spark: SparkSession, table_uri: str, columns: list[str] | None = None) -> DataFrame:
+    """The current rows of the Delta table at ``table_uri``, or only some ``columns`` of them.
+
+    Raises :class:`UnreadableTable` on a gap in the log or a table feature that isn't known here. Renamed and
+    dropped columns (column mapping) and deletion vectors are.
     """
     log = read_log(spark, table_uri)
     state = D.table_state(log).first()
@@ -118,29 +156,13 @@ def read_snapshot(spark: SparkSession, table_uri: str) -> DataFrame:
         raise UnreadableTable(f"no commits under {table_uri}/_delta_log")
     if state.has_gap:
         raise UnreadableTable(f"{table_uri}: commit versions are not contiguous from 0")
-    if (state.reader_version or 1) > 1:
-        raise UnreadableTable(f"{table_uri}: needs reader version {state.reader_version}")
-    meta = D.latest_metadata(log).first()
-    schema = _schema_from(meta.schema_string)
-    partitions = list(meta.partition_columns or [])
-    data_schema = T.StructType([f for f in schema.fields if f.name not in partitions])
-    live = D.live_files(log, readable_only=False).select("path", "partition_values")
-    # The live file list reaches the driver, as for any file scan Spark plans.
-    paths = [r.path for r in live.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    base = table_uri.rstrip("/")
-    data = (spark.read.schema(data_schema).option("basePath", base)
-            .parquet(*[f"{base}/{unquote(p)}" for p in paths]))
-    root = unquote(base.split("://", 1)[-1]).rstrip("/") + "/"
-    full = _decode(F.col("_metadata.file_path"))
-    rel = F.substr(full, F.locate(root, full) + len(root))
-    rows = data.withColumn("_file", rel)
-    pv = live.select(_decode(F.col("path")).alias("_file"), "partition_values")
-    joined = rows.join(pv, "_file")
-    return joined.select(*[
-        F.col("partition_values").getItem(f.name).cast(f.dataType).alias(f.name)
-        if f.name in partitions else F.col(f.name) for f in schema.fields])
+    protocol = D.parse(log).where("a.protocol is not null").agg(F.max_by("a.protocol", "version")).first()[0]
+    unknown = set(protocol.readerFeatures or []) - FEATURES if protocol else set()
+    if protocol and (protocol.minReaderVersion or 1) > 3 or unknown:
+        raise UnreadableTable(f"{table_uri}: needs reader version {protocol.minReaderVersion} {sorted(unknown)}")
+    meta = D.parse(log).where("a.metaData is not null").agg(F.max_by("a.metaData", F.struct("version", "line_no"))).first()[0]
+    files = _live_entries(log).withColumn("root", F.lit(table_uri.rstrip("/"))).drop(*D.TABLE)
+    return _stored_rows(files, meta.schemaString, meta.partitionColumns or [], meta.configuration, [], columns)
 
 
 def read_history(spark: SparkSession, table_uri: str) -> DataFrame:
@@ -200,56 +222,25 @@ def read_rows(spark: SparkSession, log: DataFrame, tables: list[tuple[str, str,
     """Stored rows of the live files of each table, in the layout of the ``table_rows`` table
     but holding only ``columns`` (as text; NULL where a table lacks one).
 
-    Only live files are read. Their paths reach the driver, as for any file scan Spark plans.
+    Only live files and these columns are read; tables of equal schema share a scan.
     """
-    schema = ", ".join(["account string", "container string", "table_path string",
-                        "file_path string"] + [f"`{c}` string" for c in columns])
-    live = D.live_files(log, readable_only=False).select(*D.TABLE, "path", "partition_values")
-    meta = {(r.account, r.container, r.table_path): r for r in D.latest_metadata(log).collect()}
-    # The live file paths reach the driver, as for any file scan Spark plans: one collect.
-    live_paths: dict = {}
-    for r in live.select(*D.TABLE, "path").collect():
-        live_paths.setdefault((r.account, r.container, r.table_path), []).append(r.path)
-    frames = []
-    for account, container, table_path, uri in tables:
-        m = meta.get((account, container, table_path))
-        if m is None:
-            continue
-        table_schema = _schema_from(m.schema_string)
-        partitions = list(m.partition_columns or [])
-        files = (live.where((F.col("account") == account) & (F.col("container") == container)
-                            & (F.col("table_path") == table_path))
-                 .select("path", "partition_values"))
-        paths = live_paths.get((account, container, table_path), [])
-        if not paths:
-            continue
-        base = uri.rstrip("/")
-        data_schema = T.StructType([f for f in table_schema.fields if f.name not in partitions])
-        data_cols = [c for c in columns if c in data_schema.names]
-        data = (spark.read.schema(data_schema).parquet(*[f"{base}/{unquote(p)}" for p in paths])
-                .select(*data_cols, F.col("_metadata.file_path").alias("_fp")))
-        root = unquote_root(uri) + "/"
-        full = _decode(F.col("_fp"))
-        data = data.withColumn("_file", F.substr(full, F.locate(root, full) + len(root)))
-        keyed = files.select(F.col("path").alias("file_path"), _decode(F.col("path"))
-                             .alias("_file"), "partition_values")
-        rows = data.join(keyed, "_file")
-        out = [F.lit(account).alias("account"), F.lit(container).alias("container"),
-               F.lit(table_path).alias("table_path"), "file_path"]
-        for c in columns:
-            if c in partitions:
-                out.append(F.col("partition_values").getItem(c).alias(c))
-            elif c in data_cols:
-                types = dict(data.dtypes)
-                value = (F.date_format(F.col(c), "yyyy-MM-dd") if types[c] == "date"
-                         else F.col(c).cast("string"))
-                out.append(value.alias(c))
-            else:
-                out.append(F.lit(None).cast("string").alias(c))
-        frames.append(rows.select(*out))
-    if not frames:
-        return spark.createDataFrame([], schema)
-    result = frames[0]
-    for f in frames[1:]:
-        result = result.unionByName(f)
+    place = [*D.TABLE, "file_path"]
+    result = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*place, *columns]))
+    roots = spark.createDataFrame([(a, c, p, uri.rstrip("/")) for a, c, p, uri in tables],
+                                  "account string, container string, table_path string, root string")
+    meta = (D.parse(log).where("a.metaData is not null").groupBy(*D.TABLE)
+            .agg(F.max_by("a.metaData", F.struct("version", "line_no")).alias("m"))
+            .select(*D.TABLE, F.struct("m.schemaString", "m.partitionColumns", F.col(
+                "m.configuration")["delta.columnMapping.mode"].alias("mode")).alias("layout")))
+    files = (_live_entries(log).withColumnRenamed("path", "file_path").join(F.broadcast(roots), D.TABLE)
+             .join(meta, D.TABLE).checkpoint())
+    for layout in [r.layout for r in files.select("layout").distinct().collect()]:
+        own = files.where(F.col("layout.schemaString").eqNullSafe(F.lit(layout.schemaString))
+                          & F.to_json("layout.partitionColumns").eqNullSafe(F.to_json(F.lit(layout.partitionColumns)))
+                          & F.col("layout.mode").eqNullSafe(F.lit(layout.mode)))
+        rows = _stored_rows(own.drop("layout"), layout.schemaString, layout.partitionColumns or [],
+                            {"delta.columnMapping.mode": layout.mode}, place, columns)
+        result = result.unionByName(rows.select(*place, *(
+            (F.date_format(c, "yyyy-MM-dd") if t == "date" else F.col(c).cast("string")).alias(c)
+            for c, t in rows.dtypes if c in columns)), allowMissingColumns=True)
     return result
