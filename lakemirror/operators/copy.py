@@ -6,6 +6,9 @@ to a temporary name next to its target and renames it into place, so a reader ne
 half-written file and a retried task simply writes again. Every planned file yields one result
 row; failures are rows too, never lost exceptions.
 
+A large file is copied in ranges by many tasks, each to a temporary file of its own. Once all are there, one
+task joins them at the destination and compares checksums.
+
 Spark tasks can run more than once (retries, speculation, recomputation after a lost executor),
 so callers store the results once (:func:`store_results`) and read them back; later actions
 then read the stored table and never copy again.
@@ -13,7 +16,9 @@ then read the stored table and never copy again.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+import zlib
 from contextlib import suppress
 
 import pyarrow as pa
@@ -26,6 +31,9 @@ from lakemirror.operators.packing import pack
 RESULT_SCHEMA = ("rel_path string, action string, outcome string, bytes_copied bigint, "
                  "started_at timestamp, finished_at timestamp, error string")
 CHUNK = 8 * 1024 * 1024
+#: Files above this size are copied in ranges of this size.
+RANGE_BYTES = 256 * 1024 * 1024
+MOST_RANGE_TASKS = 10_000
 TEMP_SUFFIX = ".partial"
 #: Names of the temporary files that copies write; such leftovers in a source are not copied.
 OWN_TEMP_FILES = r"\.[0-9a-f]{32}\.partial$"
@@ -57,7 +65,6 @@ def _copier(src_uri: str, dst_uri: str, threads: int, in_order: bool = False):
     """Copies batches of files. ``in_order``: after a failure the later files of the same folder
     are not copied, since readers rely on the earlier ones."""
     def run(batches):
-        import datetime as dt
         from concurrent.futures import ThreadPoolExecutor
 
         from lakemirror.sources.storage import _filesystem
@@ -97,6 +104,96 @@ def _copier(src_uri: str, dst_uri: str, threads: int, in_order: bool = False):
     return run
 
 
+_RANGES = ("rel_path string, action string, start bigint, name string, size bigint, crc bigint, "
+           "started_at timestamp, error string")
+
+
+def _range_copier(src_uri: str, dst_uri: str, run: str, size: int):
+    """Copies ranges of files to temporary files; a range that is copied again takes the same name."""
+    def copy(batches):
+        from lakemirror.sources.storage import _filesystem
+        (src_fs, src_base), (dst_fs, dst_base) = _filesystem(src_uri), _filesystem(dst_uri)
+        for batch in batches:
+            for row in batch.to_pylist():
+                started = dt.datetime.now(dt.timezone.utc)
+                # Like other temporary names, so that later runs know it as a leftover.
+                name = f"{row['rel_path']}.{uuid.uuid5(uuid.UUID(run), str(row['start'])).hex}{TEMP_SUFFIX}"
+                target, crc, left, error = f"{dst_base.rstrip('/')}/{name}", 0, size, None
+                try:
+                    dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    with (src_fs.open_input_file(f"{src_base.rstrip('/')}/{row['rel_path']}") as inp,
+                          dst_fs.open_output_stream(target) as out):
+                        inp.seek(row["start"])
+                        while left and (chunk := inp.read(min(CHUNK, left))):
+                            out.write(chunk)
+                            crc, left = zlib.crc32(chunk, crc), left - len(chunk)
+                except Exception as err:
+                    error = f"{type(err).__name__}: {err}"
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v], t) for v, t in zip(
+                        (row["rel_path"], row["action"], row["start"], name, size - left, crc, started, error),
+                        (*[pa.string()] * 2, pa.int64(), pa.string(), pa.int64(), pa.int64(),
+                         pa.timestamp("us", tz="UTC"), pa.string()))],
+                    ["rel_path", "action", "start", "name", "size", "crc", "started_at", "error"])
+    return copy
+
+
+def _joiner(dst_uri: str):
+    """Joins the ranges of each file and puts the file into place."""
+    def join(batches):
+        from lakemirror.sources.storage import _filesystem
+        fs, base = _filesystem(dst_uri)
+        base = base.rstrip("/")
+        for batch in batches:
+            for row in batch.to_pylist():
+                target, parts = f"{base}/{row['rel_path']}", row["parts"]
+                tmp, copied = f"{target}.{uuid.uuid4().hex}{TEMP_SUFFIX}", 0
+                error = next((p["error"] for p in parts if p["error"]), None)
+                try:
+                    if not error:
+                        with fs.open_output_stream(tmp) as out:
+                            for part in parts:
+                                crc = 0
+                                with fs.open_input_stream(f"{base}/{part['name']}") as inp:
+                                    while chunk := inp.read(CHUNK):
+                                        out.write(chunk)
+                                        crc, copied = zlib.crc32(chunk, crc), copied + len(chunk)
+                                if crc != part["crc"]:
+                                    raise OSError(f"{part['name']} changed after it was written")
+                        if copied != row["source_bytes"]:
+                            raise OSError(f"{copied} bytes arrived instead of {row['source_bytes']}")
+                        fs.move(tmp, target)
+                except Exception as err:
+                    error = f"{type(err).__name__}: {err}"
+                    with suppress(OSError):
+                        fs.delete_file(tmp)
+                for part in parts:
+                    with suppress(OSError):
+                        fs.delete_file(f"{base}/{part['name']}")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v], t) for v, t in zip(
+                        (row["rel_path"], row["action"], "failed" if error else "copied", 0 if error else copied,
+                         row["started_at"], dt.datetime.now(dt.timezone.utc), error),
+                        (*[pa.string()] * 3, pa.int64(), *[pa.timestamp("us", tz="UTC")] * 2, pa.string()))],
+                    ["rel_path", "action", "outcome", "bytes_copied", "started_at", "finished_at", "error"])
+    return join
+
+
+def copy_in_ranges(files: DataFrame, src_uri: str, dst_uri: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Copy ``files`` (``rel_path, action, source_bytes``), each by as many tasks as it has ranges."""
+    ranges = (files.withColumn("start", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.greatest(F.lit(0), F.col("source_bytes") - 1), F.lit(range_bytes).cast("bigint"))))
+        .select("rel_path", "action", "source_bytes", "start"))
+    sizes = ranges.select("rel_path", "source_bytes").distinct()
+    n = ranges.count()
+    copied = ranges.repartition(max(1, min(n, MOST_RANGE_TASKS))).mapInArrow(
+        _range_copier(src_uri, dst_uri, str(uuid.uuid4()), range_bytes), _RANGES)
+    whole = copied.groupBy("rel_path", "action").agg(
+        F.sort_array(F.collect_list(F.struct("start", "name", "crc", "error"))).alias("parts"),
+        F.min("started_at").alias("started_at")).join(sizes, "rel_path")
+    return whole.mapInArrow(_joiner(dst_uri), RESULT_SCHEMA)
+
+
 def copy_files(plan: DataFrame, src_uri: str, dst_uri: str, tasks: int | None = None,
                threads: int = 8, order_by: list[str] | None = None) -> DataFrame:
     """Copy the plan's ``copy_*`` rows from ``src_uri`` to ``dst_uri`` (lazy; store it once).
@@ -111,13 +208,19 @@ def copy_files(plan: DataFrame, src_uri: str, dst_uri: str, tasks: int | None =
     todo = (plan.where(F.col("action").isin("copy_new", "copy_newer", "copy_resized"))
             .select(F.lit(0).alias("_job"), "rel_path", "action", "source_bytes",
                     *[c for c in keep if c != "rel_path"]))
+    large = todo.where(F.col("source_bytes") > RANGE_BYTES)
+    in_ranges = None
+    if not keep and not large.isEmpty():
+        in_ranges = copy_in_ranges(large, src_uri, dst_uri, RANGE_BYTES)
+        todo = todo.where(F.col("source_bytes") <= RANGE_BYTES)
     if keep:
         folder = F.regexp_extract("rel_path", "^(.*)/", 1)
         packed, threads = todo.repartition(tasks, folder).sortWithinPartitions(*keep), 1
     else:
         packed = pack(todo, tasks=tasks, key="_job").repartitionById(tasks, F.col("task").cast("int"))
-    return (packed.select("rel_path", "action")
-            .mapInArrow(_copier(src_uri, dst_uri, threads, bool(keep)), RESULT_SCHEMA))
+    copied = (packed.select("rel_path", "action")
+              .mapInArrow(_copier(src_uri, dst_uri, threads, bool(keep)), RESULT_SCHEMA))
+    return copied.unionByName(in_ranges) if in_ranges else copied
 
 
 def store_results(results: DataFrame, path: str) -> DataFrame:

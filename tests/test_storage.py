@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import random
 import time
 
 import pytest
@@ -289,3 +290,23 @@ def test_missing_source_fails_and_own_leftovers_stay_behind(spark, tmp_path):
     (deep / f"x.{'0' * 32}.partial").write_text("of a copy that broke off")
     plan = plan_location(spark, str(tmp_path / "src"), str(tmp_path / "dst")).collect()
     assert [r.rel_path for r in plan] == ["a/b/c/d/e/f/g/x.partial"]
+
+
+def test_large_file_is_copied_in_ranges(spark, tmp_path, monkeypatch):
+    data = random.Random(1).randbytes(50 * 1000 - 7)
+    make_tree(tmp_path / "src", {"big/file 1.bin": data, "other.bin": data[:1001], "small.txt": b"x", "empty": b""})
+    monkeypatch.setattr(CP, "RANGE_BYTES", 1000)
+    plan = SR.plan_location(spark, str(tmp_path / "src"), str(tmp_path / "dst"))
+    done = CP.store_results(CP.copy_files(plan, str(tmp_path / "src"), str(tmp_path / "dst")), str(tmp_path / "r"))
+    assert {r.rel_path: (r.outcome, r.bytes_copied) for r in done.collect()} == {
+        "big/file 1.bin": ("copied", len(data)), "other.bin": ("copied", 1001), "small.txt": ("copied", 1), "empty": ("copied", 0)}
+    files = {p.relative_to(tmp_path / "dst").as_posix(): p.read_bytes() for p in (tmp_path / "dst").rglob("*") if p.is_file()}
+    assert files == {"big/file 1.bin": data, "other.bin": data[:1001], "small.txt": b"x", "empty": b""}
+
+
+def test_file_that_shrank_after_planning_is_a_failed_row(spark, tmp_path):
+    make_tree(tmp_path / "src", {"a": b"0123456789"})
+    files = spark.createDataFrame([("a", "copy_new", 25), ("gone", "copy_new", 12)], "rel_path string, action string, source_bytes bigint")
+    rows = CP.copy_in_ranges(files, str(tmp_path / "src"), str(tmp_path / "dst"), 4).collect()
+    assert {r.rel_path: r.outcome for r in rows} == {"a": "failed", "gone": "failed"}
+    assert not [p for p in (tmp_path / "dst").rglob("*") if p.is_file()]
