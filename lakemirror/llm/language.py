@@ -89,7 +89,7 @@ class LanguageModel:
             if any(map(str.isalpha, text.decode("utf-8", "replace"))):
                 own.setdefault(lang, []).append(text)
         if not own:
-            raise ValueError("no labelled text to learn languages from")
+            return cls([], "", [], [], np.zeros((0, 3)))
         usual = {lang: _left_out(lang, own[lang], alphabet) for lang in own if len(own[lang]) < FEW}
         chance = np.log(len(alphabet) + 2)
         vague = {lang for lang, (mean, _) in usual.items() if mean + TOLERANCE >= chance}
@@ -171,7 +171,11 @@ class LanguageModel:
 
     def identify(self, texts: list[bytes], tolerance: float = TOLERANCE, deviations: float = 6.0
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Language (index, -1 without letters), posterior probability, and whether rejected."""
+        """Language (index, -1 without letters), posterior probability, and whether rejected. A model without
+        languages rejects only texts without letters."""
+        if not self.languages:
+            empty = np.array([not any(map(str.isalpha, t.decode("utf-8", "replace"))) for t in texts], bool)
+            return np.full(len(texts), -1), np.zeros(len(texts)), empty
         sums, lengths = self.log_likelihoods(texts)
         best = sums.argmax(1)
         score = 1 / np.exp(sums - sums.max(1, keepdims=True)).sum(1)
@@ -204,7 +208,8 @@ def _left_out(lang: str, texts: list[bytes], alphabet: str) -> tuple[float, floa
 
 def fit_languages(labelled: DataFrame, texts_per_language: int = 400) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of at most ``texts_per_language`` whole texts per language (of
-    equal chance, chosen by a hash of ``doc_id``). Rows without text or language are left out.
+    equal chance, chosen by a hash of ``doc_id``). Rows without text or language are left out; rows that repeat
+    an id and a language count once. Without any labelled text the model has no languages.
 
     The sample bounds the model's size; it is what is sent to every executor.
     """
@@ -214,17 +219,17 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 400) -> Languag
     chosen = (rows.select("lang", *key).withColumn("_rank", F.row_number().over(first))
               .where(F.col("_rank") <= texts_per_language).select("doc_id").distinct())
     sample = (rows.join(F.broadcast(chosen), "doc_id", "left_semi")
+              .groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
               .select("lang", F.col("text").cast("binary").alias("text")).toArrow())
     sample = sample.sort_by([("lang", "ascending"), ("text", "ascending")])
-    if not len(sample):
-        raise ValueError("no labelled text to learn languages from")
     return LanguageModel.fit(sample["text"].to_pylist(), sample["lang"].to_pylist())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``lang_rejected`` for each whole ``text``.
 
-    Text that is NULL, empty or without letters gives ``und``, score 0, rejected. Rejected texts
+    Text that is NULL, empty or without letters gives ``und``, score 0, rejected; with a model without
+    languages every text gives ``und`` and score 0, but only these are rejected. Rejected texts
     else keep their nearest language. Columns of these names are replaced; equal texts get equal
     results; ties go to the first language in sorted order.
     """

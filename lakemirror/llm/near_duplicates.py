@@ -180,6 +180,9 @@ def _exact_rest(members: DataFrame, texts: DataFrame) -> DataFrame:
             .select(F.col("set_id").alias("a"), "b").distinct())
 
 
+RESULTS = ("n_shingles", "component_id", "kept", "row_key", "group_key")
+
+
 def find_near_duplicates(docs: DataFrame, random_rounds: int = 1) -> DataFrame:
     """Add to each row of ``doc_id`` and ``text``: ``n_shingles``, ``component_id`` (the smallest
     ``doc_id`` reachable over links, itself included) and ``kept`` (whether it has that id).
@@ -191,6 +194,8 @@ def find_near_duplicates(docs: DataFrame, random_rounds: int = 1) -> DataFrame:
     replaced; ``text`` is dropped.
     """
     small_batches(docs.sparkSession)
+    own = [c for c in docs.columns if c not in ("doc_id", "text", *RESULTS)]
+    docs = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *own).alias("_own"))
     rows = stored(docs.withColumn("_s", sketch(text_bytes()))
                   .withColumn("_doc", F.xxhash64("doc_id", "text")).drop("text"), "sketches")
     full = rows.where("_s.n_shingles > 0")
@@ -208,7 +213,8 @@ def find_near_duplicates(docs: DataFrame, random_rounds: int = 1) -> DataFrame:
     texts = stored(
         docs.select(text_bytes().alias("text"), F.xxhash64("doc_id", "text").alias("_doc")).join(wanted, "_doc")
         .select("set_id", "size", "text").dropDuplicates(["set_id"]), "candidate-texts")
-    return _linked(rows, members, texts, random_rounds)
+    return _linked(rows, members, texts, random_rounds).select(
+        "doc_id", *(F.col("_own")[c].alias(c) for c in own), *RESULTS)
 
 
 def _linked(rows: DataFrame, members: DataFrame, texts: DataFrame, random_rounds: int) -> DataFrame:
