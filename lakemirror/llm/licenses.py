@@ -1,7 +1,7 @@
 """Find license notices in documents with an exact set-similarity join.
 
-Blocks of text (lines, and overlapping runs of words across them) are joined with templates: a block matches where it holds at least a given
-share of a template's distinct words. Words are ordered by how rare they are in the documents, so a
+Blocks of text (short lines, and overlapping runs of words across and within lines) are joined with templates:
+a block matches where it holds at least a given share of a template's distinct words. Words are ordered by how rare they are in the documents, so a
 match must share one of the template's few rarest words (prefix filter), have enough words (length
 filter) and have enough words left after the first shared one (positional filter). Short phrases are
 templates of the whole document that must be held in full; their words' places are then looked up.
@@ -111,11 +111,14 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
         F.array_join(F.slice("words", i, F.lit(2 * reach)), " ").alias("line"), F.lit(True).alias("run")))
     lines = F.transform(F.split("text", "\n"), lambda x: F.struct(x.alias("line"), F.lit(False).alias("run")))
     blocks = (docs.select(text.alias("text"))
-              .select("text", _each(F.array(F.when(F.contains("text", F.lit("\n")), _words(F.col("text"))))).alias("words"))
-              .select("text", _each(F.when(F.col("words").isNull(), lines).otherwise(F.concat(lines, runs))).alias("b"))
+              .select("text", _each(F.array(_words(F.col("text")))).alias("words"))
+              .select("text", _each(F.concat(lines, runs)).alias("b"))
               .select("text", "b.line", "b.run"))
-    met = (blocks.select("text", "line", "run", _each(_words(F.col("line"))).alias("word"))
-           .join(F.broadcast(prefixes), "word").where(~F.col("run") | F.col("pattern").isNull()))
+    # In a longer line than a run a notice's words may be scattered; it has runs of its own.
+    near = F.col("run") | (F.col("size") <= 2 * reach)
+    met = (blocks.select("text", "line", "run", _each(F.array(_words(F.col("line")))).alias("words"))
+           .select("text", "line", "run", F.size(F.array_remove("words", "")).alias("size"), _each("words").alias("word"))
+           .join(F.broadcast(prefixes), "word").where(F.when(F.col("pattern").isNull(), near).otherwise(~F.col("run"))))
     # A block's words that occur in templates, rarest first: what the filters and the overlap need.
     whole = F.when(F.col("pattern").isNotNull(), F.col("text")).otherwise(F.col("line"))
     block = F.array_intersect(F.array(*map(F.lit, order)), _words(whole))

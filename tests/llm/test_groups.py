@@ -46,6 +46,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert find_near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_keep_other_columns(spark):
+    texts = [prose(1, 20), prose(1, 20), prose(2, 20), None]
+    names = ("component", "set_id", "_doc", "_s", "size")
+    got = find_near_duplicates(documents(spark, texts, **{c: [f"{c} {i}" for i in range(4)] for c in names})).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 0, 2: 2, 3: 3}
+    assert all(r[c] == f"{c} {r.doc_id}" for r in got for c in names)
+
+
 def test_one_document_of_each_group_stays(spark):
     a, b, c, d, e = (prose(200 + k, 60) for k in range(5))
     rows = [(None, a), (None, a + " more"), (None, b), (None, b), (7, c), (7, d), (7, d), (8, d), (9, e), (None, e),

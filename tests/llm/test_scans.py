@@ -2,9 +2,11 @@
 
 import re
 from hashlib import sha256
+from math import ceil
 
+from lakemirror.llm import decontaminate
 from lakemirror.llm.decontaminate import find_contamination
-from lakemirror.llm.licenses import PHRASES, scan_licenses
+from lakemirror.llm.licenses import CONTAINMENT, NOTICES, PHRASES, scan_licenses
 from lakemirror.llm.url_filter import fit_urls, judge_urls, labelled_urls
 from tests.llm.support import documents, odd_texts, prose
 
@@ -46,6 +48,36 @@ def test_wrapped_notices(spark):
     assert [got[i] for i in range(len(texts))] == ["mit", "mit", "bsd", "bsd", "bsd", ""]
 
 
+def test_notices_equal_looking_at_every_run(spark):
+    mit, bsd = (next(n for n, label in NOTICES.items() if label == x and "hereby" in n or label == x == "bsd") for x in ("mit", "bsd"))
+    scattered = " ".join(f"{w} {prose(k, 9)}" for k, w in enumerate(mit.split()))
+    texts = [scattered, f"{prose(1, 100)} {mit} {prose(2, 100)}", f"{prose(3, 44)} {mit[:-9]}", f"{prose(4, 7)} {bsd}",
+             scattered.replace(" ", "\n", 40), f"{mit} {prose(5, 300)} {bsd}"]
+    reach = max(len(n.split()) for n in NOTICES)
+    got = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts), phrases={}).collect()}
+    for i, text in enumerate(texts):
+        w = words(text)
+        runs = [set(w[k:k + 2 * reach]) for k in range(0, len(w), reach)]
+        found = {label for n, label in NOTICES.items() for run in runs
+                 if len(run & set(n.split())) >= ceil(CONTAINMENT * len(set(n.split())) - 1e-9)}
+        assert got[i] == ",".join(sorted(found)), i
+    assert [got[i] for i in range(6)] == ["", "mit", "mit", "bsd", "", "bsd,mit"]
+
+
+def test_large_benchmark_is_searched_for_in_rounds(spark, monkeypatch):
+    items = [(str(k), prose(k, 30)) for k in range(12)] + [(None, prose(50, 12)), ("", prose(51, 12)), ("x", None)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    texts = [*odd_texts(), *(f"{prose(k, 30)} {prose(90 + k, 5)} {' '.join(prose(k + 1, 30).split()[5:20])}" for k in range(12)),
+             f"{prose(50, 12)} {prose(51, 12)}"]
+    names = ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "spans", "contaminated", "labels"]
+    whole = find_contamination(documents(spark, texts), benchmark).select(names).orderBy("doc_id").collect()
+    assert whole[-1].n_items == 2 and whole[-1].n_hit == 24 and whole[8].n_items == 2
+    monkeypatch.setattr(decontaminate, "ROUND_BYTES", 900)
+    assert find_contamination(documents(spark, texts), benchmark).select(names).orderBy("doc_id").collect() == whole
+    assert find_contamination(documents(spark, texts), benchmark.limit(0)).where("n_hit > 0").count() == 0
+    assert find_contamination(documents(spark, texts).limit(0), benchmark).count() == 0
+
+
 def test_benchmark_passages(spark):
     item = prose(5, 25)
     part = " ".join(item.split()[3:15])
