@@ -107,21 +107,19 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     # Notices may be wrapped: any run of words as long as a notice is also in one of the runs here.
     reach = max((len(n.split()) for n in notices), default=1)
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - reach), F.lit(reach))
-    runs = F.transform(starts, lambda i: F.struct(
-        F.array_join(F.slice("words", i, F.lit(2 * reach)), " ").alias("line"), F.lit(True).alias("run")))
-    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(x.alias("line"), F.lit(False).alias("run")))
+    runs = F.transform(starts, lambda i: F.struct(F.slice("words", i, F.lit(2 * reach)).alias("words"), F.lit(True).alias("run")))
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(_words(x).alias("words"), F.lit(False).alias("run")))
     blocks = (docs.select(text.alias("text"))
               .select("text", _each(F.array(_words(F.col("text")))).alias("words"))
               .select("text", _each(F.concat(lines, runs)).alias("b"))
-              .select("text", "b.line", "b.run"))
+              .select("text", "b.words", "b.run"))
     # In a longer line than a run a notice's words may be scattered; it has runs of its own.
-    near = F.col("run") | (F.col("size") <= 2 * reach)
-    met = (blocks.select("text", "line", "run", _each(F.array(_words(F.col("line")))).alias("words"))
-           .select("text", "line", "run", F.size(F.array_remove("words", "")).alias("size"), _each("words").alias("word"))
+    near = F.col("run") | (F.size(F.array_remove("words", "")) <= 2 * reach)
+    met = (blocks.select("text", "words", "run", _each("words").alias("word"))
            .join(F.broadcast(prefixes), "word").where(F.when(F.col("pattern").isNull(), near).otherwise(~F.col("run"))))
     # A block's words that occur in templates, rarest first: what the filters and the overlap need.
-    whole = F.when(F.col("pattern").isNotNull(), F.col("text")).otherwise(F.col("line"))
-    block = F.array_intersect(F.array(*map(F.lit, order)), _words(whole))
+    whole = F.when(F.col("pattern").isNotNull(), _words(F.col("text"))).otherwise(F.col("words"))
+    block = F.array_intersect(F.array(*map(F.lit, order)), whole)
     left = F.least(F.size("template") - F.col("place"),
                    F.size("block") - F.array_position("block", F.col("word")).cast("int") + 1)
     matches = (met.withColumn("block", _each(F.array(block)))  # worked out once, used often
