@@ -194,7 +194,7 @@ def restart_plan(copy_jobs: DataFrame, listings: DataFrame, events: DataFrame,
         "job_id", "rel_path", "action", "source_bytes", "last_outcome")
 
 
-def _prefixes(path):
+def folders_above(path):
     """Proper '/'-prefixes of a path, plus '' for the container root when the path is not ''."""
     parts = F.split(path, "/")
     n = F.size(parts)
@@ -229,13 +229,13 @@ def destination_conflicts(copy_jobs: DataFrame, defaults: J.RunDefaults = J.DEFA
         F.count(F.when(F.col("kind") == "dst", 1)).alias("dst_here"),
         F.count(F.when(F.col("kind") == "src", 1)).alias("src_here"))
     below = (both.select("kind", "account", "container",
-                         F.explode(_prefixes(F.col("path"))).alias("path"))
+                         F.explode(folders_above(F.col("path"))).alias("path"))
              .groupBy(*key).agg(F.count(F.when(F.col("kind") == "dst", 1)).alias("dst_below"),
                                 F.count(F.when(F.col("kind") == "src", 1)).alias("src_below")))
     here = dst.join(exact, key, "left").join(below, key, "left").fillna(
         0, ["dst_here", "src_here", "dst_below", "src_below"])
     above = (dst.select("job_id", "account", "container",
-                        F.explode(_prefixes(F.col("path"))).alias("path"))
+                        F.explode(folders_above(F.col("path"))).alias("path"))
              .join(exact, key).groupBy("job_id")
              .agg(F.sum("dst_here").alias("dst_above"), F.sum("src_here").alias("src_above")))
     # A job's own source overlapping its own destination is not a conflict with another job.

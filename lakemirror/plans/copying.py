@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakemirror.operators import jobs as J
 from lakemirror.operators import listings as L
 from lakemirror.operators import packing as P
+from lakemirror.operators import run_order as RO
 from lakemirror.operators import sync as SY
 from lakemirror.operators.inventory_store import InventoryStore
 from lakemirror.session import fresh_work_dir
@@ -142,3 +143,8 @@ def inventory_upsert(spark: SparkSession, root: str) -> DataFrame:
 def destination_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Copy jobs whose destination another job also writes, nests with, or reads from."""
     return SY.destination_conflicts(_t(spark, root, "copy_jobs"))
+
+
+def migration_run_order(spark: SparkSession, root: str) -> DataFrame:
+    """The step in which each copy job and table check can run, after all copies that write what it reads."""
+    return RO.run_order(_t(spark, root, "copy_jobs"), _t(spark, root, "check_jobs"))

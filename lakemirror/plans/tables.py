@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.operators import delta_log as D
 from lakemirror.operators import listings as L
+from lakemirror.operators import row_changes as RC
 from lakemirror.operators import snapshot as S
 from lakemirror.sources.tables import read_table
 
@@ -124,3 +125,8 @@ def missing_data_files(spark: SparkSession, root: str) -> DataFrame:
     live = D.live_files(log).select(*TABLE, "path", "size_bytes", "added_version")
     listed = _table_listing(spark, root).select(*TABLE, F.col("rel_path").alias("path"))
     return live.join(listed, TABLE + ["path"], "left_anti")
+
+
+def table_row_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each commit of a readable table inserted (positive) or deleted (negative)."""
+    return RC.row_changes(_log(spark, root), _rows(spark, root))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakemirror.operators import compare as C
 from lakemirror.operators import delta_log as D
 from lakemirror.operators import repair as RP
+from lakemirror.operators import row_changes as RC
 from lakemirror.operators import status as ST
 from lakemirror.operators import validate as V
 from lakemirror.operators.jobs import valid_check_jobs
@@ -192,3 +193,8 @@ def replica_repair_plan(spark: SparkSession, root: str) -> DataFrame:
 def consistent_replica_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Latest moment up to which all copies of a batch are complete, and each copy's state then."""
     return RP.consistent_snapshot(*_inputs(spark, root))
+
+
+def deleted_rows_in_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Files of table copies that still hold rows which the source no longer has."""
+    return RC.deleted_rows_in_copies(*_inputs(spark, root))
