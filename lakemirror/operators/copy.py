@@ -6,8 +6,8 @@ to a temporary name next to its target and renames it into place, so a reader ne
 half-written file and a retried task simply writes again. Every planned file yields one result
 row; failures are rows too, never lost exceptions.
 
-A large file is copied in ranges by many tasks, each to a temporary file of its own. Once all are there, one
-task joins them at the destination and compares checksums.
+A large file is copied in ranges by many tasks, each to a temporary file of its own; only ranges that fail are
+copied again. Once all are there, one task joins them at the destination and compares checksums.
 
 Spark tasks can run more than once (retries, speculation, recomputation after a lost executor),
 so callers store the results once (:func:`store_results`) and read them back; later actions
@@ -20,6 +20,7 @@ import datetime as dt
 import uuid
 import zlib
 from contextlib import suppress
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.functions.text import seconds_between
 from lakemirror.operators.packing import pack
+from lakemirror.session import fresh_work_dir
 
 RESULT_SCHEMA = ("rel_path string, action string, outcome string, bytes_copied bigint, "
                  "started_at timestamp, finished_at timestamp, error string")
@@ -108,33 +110,42 @@ _RANGES = ("rel_path string, action string, start bigint, name string, size bigi
            "started_at timestamp, error string")
 
 
+def part_result(row: dict, run: str, write) -> pa.RecordBatch:
+    """Has ``write(name)`` write one part of a file and return its size and checksum; a failure is a result
+    too. A part that is written again takes the same name, one that later runs know as a leftover."""
+    started = dt.datetime.now(dt.timezone.utc)
+    name = f"{row['rel_path']}.{uuid.uuid5(uuid.UUID(run), str(row['start'])).hex}{TEMP_SUFFIX}"
+    size, crc, error = 0, 0, None
+    try:
+        size, crc = write(name)
+    except Exception as err:
+        error = f"{type(err).__name__}: {err}"
+    return pa.RecordBatch.from_arrays(
+        [pa.array([v], t) for v, t in zip(
+            (row["rel_path"], row["action"], row["start"], name, size, crc, started, error),
+            (*[pa.string()] * 2, pa.int64(), pa.string(), pa.int64(), pa.int64(),
+             pa.timestamp("us", tz="UTC"), pa.string()))],
+        ["rel_path", "action", "start", "name", "size", "crc", "started_at", "error"])
+
+
 def _range_copier(src_uri: str, dst_uri: str, run: str, size: int):
-    """Copies ranges of files to temporary files; a range that is copied again takes the same name."""
+    """Copies ranges of files to temporary files."""
     def copy(batches):
         from lakemirror.sources.storage import _filesystem
         (src_fs, src_base), (dst_fs, dst_base) = _filesystem(src_uri), _filesystem(dst_uri)
         for batch in batches:
             for row in batch.to_pylist():
-                started = dt.datetime.now(dt.timezone.utc)
-                # Like other temporary names, so that later runs know it as a leftover.
-                name = f"{row['rel_path']}.{uuid.uuid5(uuid.UUID(run), str(row['start'])).hex}{TEMP_SUFFIX}"
-                target, crc, left, error = f"{dst_base.rstrip('/')}/{name}", 0, size, None
-                try:
+                def write(name, rel=row["rel_path"], start=row["start"]):
+                    target, crc, left = f"{dst_base.rstrip('/')}/{name}", 0, size
                     dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    with (src_fs.open_input_file(f"{src_base.rstrip('/')}/{row['rel_path']}") as inp,
+                    with (src_fs.open_input_file(f"{src_base.rstrip('/')}/{rel}") as inp,
                           dst_fs.open_output_stream(target) as out):
-                        inp.seek(row["start"])
+                        inp.seek(start)
                         while left and (chunk := inp.read(min(CHUNK, left))):
                             out.write(chunk)
                             crc, left = zlib.crc32(chunk, crc), left - len(chunk)
-                except Exception as err:
-                    error = f"{type(err).__name__}: {err}"
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([v], t) for v, t in zip(
-                        (row["rel_path"], row["action"], row["start"], name, size - left, crc, started, error),
-                        (*[pa.string()] * 2, pa.int64(), pa.string(), pa.int64(), pa.int64(),
-                         pa.timestamp("us", tz="UTC"), pa.string()))],
-                    ["rel_path", "action", "start", "name", "size", "crc", "started_at", "error"])
+                    return size - left, crc
+                yield part_result(row, run, write)
     return copy
 
 
@@ -167,9 +178,6 @@ def _joiner(dst_uri: str):
                     error = f"{type(err).__name__}: {err}"
                     with suppress(OSError):
                         fs.delete_file(tmp)
-                for part in parts:
-                    with suppress(OSError):
-                        fs.delete_file(f"{base}/{part['name']}")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([v], t) for v, t in zip(
                         (row["rel_path"], row["action"], "failed" if error else "copied", 0 if error else copied,
@@ -179,19 +187,73 @@ def _joiner(dst_uri: str):
     return join
 
 
-def copy_in_ranges(files: DataFrame, src_uri: str, dst_uri: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Copy ``files`` (``rel_path, action, source_bytes``), each by as many tasks as it has ranges."""
-    ranges = (files.withColumn("start", F.explode(F.sequence(
-        F.lit(0).cast("bigint"), F.greatest(F.lit(0), F.col("source_bytes") - 1), F.lit(range_bytes).cast("bigint"))))
-        .select("rel_path", "action", "source_bytes", "start"))
-    sizes = ranges.select("rel_path", "source_bytes").distinct()
-    n = ranges.count()
-    copied = ranges.repartition(max(1, min(n, MOST_RANGE_TASKS))).mapInArrow(
-        _range_copier(src_uri, dst_uri, str(uuid.uuid4()), range_bytes), _RANGES)
-    whole = copied.groupBy("rel_path", "action").agg(
+def file_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    """One row with ``start`` per range of each file (``rel_path, size_bytes``); empty files have none."""
+    return files.where(F.col("size_bytes") > 0).withColumn("start", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.col("size_bytes") - 1, F.lit(range_bytes).cast("bigint"))))
+
+
+def spread(work: DataFrame) -> DataFrame:
+    """One task for each row, within reason."""
+    return work.repartition(max(1, min(work.count(), MOST_RANGE_TASKS)))
+
+
+def copy_parts(parts: DataFrame, copier, attempts: int = 3) -> DataFrame:
+    """Run ``copier`` on ``parts`` (``rel_path, action, start``, ...) now, and again on those that failed.
+
+    Results are stored after each attempt, so parts that arrived are not copied again.
+    """
+    spark, arrived = parts.sparkSession, []
+    for attempt in range(attempts):
+        results = store_results(spread(parts).mapInArrow(copier, _RANGES), fresh_work_dir(spark, "copied-parts"))
+        failed = results.where(F.col("error").isNotNull())
+        if attempt == attempts - 1 or failed.isEmpty():
+            arrived.append(results)
+            break
+        arrived.append(results.where(F.col("error").isNull()))
+        parts = parts.join(failed.select("rel_path", "start"), ["rel_path", "start"], "left_semi")
+    return reduce(DataFrame.unionByName, arrived)
+
+
+def parts_by_file(copied: DataFrame) -> DataFrame:
+    return copied.groupBy("rel_path").agg(
         F.sort_array(F.collect_list(F.struct("start", "name", "crc", "error"))).alias("parts"),
-        F.min("started_at").alias("started_at")).join(sizes, "rel_path")
-    return whole.mapInArrow(_joiner(dst_uri), RESULT_SCHEMA)
+        F.min("started_at").alias("started_at"))
+
+
+def _remover(dst_uri: str):
+    def remove(batches):
+        from lakemirror.sources.storage import _filesystem
+        fs, base = _filesystem(dst_uri)
+        for batch in batches:
+            for name in batch.column("name").to_pylist():
+                with suppress(OSError):  # it may not exist, or no longer
+                    fs.delete_file(f"{base.rstrip('/')}/{name}")
+            yield batch
+    return remove
+
+
+def join_parts(files: DataFrame, dst_uri: str) -> DataFrame:
+    """Put each file (``rel_path, action, source_bytes, parts, started_at``) into place from its parts.
+
+    The parts are removed once all results are stored, so that a task which is lost can join them again.
+    """
+    done = store_results(spread(files).mapInArrow(_joiner(dst_uri), RESULT_SCHEMA),
+                         fresh_work_dir(files.sparkSession, "joined-files"))
+    parts = files.select(F.explode("parts.name").alias("name"))
+    parts.mapInArrow(_remover(dst_uri), "name string").write.format("noop").mode("overwrite").save()
+    return done
+
+
+def copy_in_ranges(files: DataFrame, src_uri: str, dst_uri: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Copy ``files`` (``rel_path, action, source_bytes``), each by as many tasks as it has ranges.
+
+    This happens at once; ranges that fail are tried up to three times.
+    """
+    ranges = file_ranges(files.withColumn("size_bytes", F.greatest("source_bytes", F.lit(1))), range_bytes)
+    copied = copy_parts(ranges.select("rel_path", "action", "start"),
+                        _range_copier(src_uri, dst_uri, str(uuid.uuid4()), range_bytes))
+    return join_parts(parts_by_file(copied).join(files.select("rel_path", "action", "source_bytes"), "rel_path"), dst_uri)
 
 
 def copy_files(plan: DataFrame, src_uri: str, dst_uri: str, tasks: int | None = None,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.operators import jobs as J
 from lakemirror.operators.transfers import distinct_events
-from lakemirror.session import checkpoint_root
+from lakemirror.session import checkpointed
 
 #: Bytes per microsecond. Sums are exact, so that an idle account's rate returns to zero.
 RATE = "decimal(30,16)"
@@ -34,15 +34,14 @@ def account_load(events: DataFrame, copy_jobs: DataFrame, defaults: J.RunDefault
     A copied attempt moves its bytes evenly from start to end; a failed one moves none but counts as
     running. Attempts that never finished, took no time or belong to no valid job are left out.
     """
-    checkpoint_root(events.sparkSession)
     changes = (_attempts(events, copy_jobs, defaults)
                .select("account", F.explode(F.array(
                    F.struct(F.col("start").alias("at"), F.lit(1).alias("n"), F.col("rate")),
                    F.struct(F.col("end").alias("at"), F.lit(-1).alias("n"), (-F.col("rate")).cast(RATE).alias("rate"))
                )).alias("c"))
                .groupBy("account", "c.at").agg(F.sum("c.n").alias("n"), F.sum("c.rate").alias("rate"))
-               .repartitionByRange("account", "at").withColumn("part", F.spark_partition_id())
-               .checkpoint())  # the ranges must stay the same when a task is repeated
+               .repartitionByRange("account", "at").withColumn("part", F.spark_partition_id()))
+    changes = checkpointed(changes)  # the ranges must stay the same when a task is repeated
 
     parts = Window.partitionBy("account").orderBy("part")
     earlier = parts.rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakemirror.functions.text import clean_path
 from lakemirror.operators import jobs as J
 from lakemirror.operators.sync import folders_above
-from lakemirror.session import checkpoint_root
+from lakemirror.session import checkpointed
 
 JOB = ["kind", "job_id"]
 PLACE = ["account", "container", "path"]
@@ -39,7 +39,6 @@ def run_order(copy_jobs: DataFrame, check_jobs: DataFrame, defaults: J.RunDefaul
     depend on; NULL for jobs on a cycle and all that depend on one. One pass over the unfinished jobs
     is made for each step.
     """
-    checkpoint_root(copy_jobs.sparkSession)
     copies = J.valid_copy_jobs(copy_jobs, defaults).select(
         F.lit("copy").alias("kind"), "job_id", _place("src_account", "src_container", F.col("src_path")).alias("a"),
         _place("dst_account", "dst_container", F.col("dst_path")).alias("to"))
@@ -50,18 +49,18 @@ def run_order(copy_jobs: DataFrame, check_jobs: DataFrame, defaults: J.RunDefaul
     # Of two nested tables the outer one alone has all writers of both.
     read = (F.when(_inside("b", "a"), F.array("a")).when(_inside("a", "b"), F.array("b"))
             .otherwise(F.array("a", "b")))
-    jobs = (copies.select(*JOB, F.array("a").alias("reads"),
+    jobs = checkpointed(copies.select(*JOB, F.array("a").alias("reads"),
                           (_inside("a", "to") | _inside("to", "a")).cast("int").alias("own"))
-            .unionByName(checks.select(*JOB, read.alias("reads"), F.lit(0).alias("own")))).checkpoint()
+            .unionByName(checks.select(*JOB, read.alias("reads"), F.lit(0).alias("own"))))
 
     place = jobs.select(*JOB, F.explode("reads").alias("r")).select(*JOB, "r.*")
     at_or_above = F.explode(F.array_append(folders_above(F.col("path")), F.col("path"))).alias("path")
-    lookups = (place.select(*JOB, F.lit("at").alias("match"), "account", "container", at_or_above)
-               .unionByName(place.withColumn("match", F.lit("below"))).distinct().checkpoint())
+    lookups = checkpointed(place.select(*JOB, F.lit("at").alias("match"), "account", "container", at_or_above)
+               .unionByName(place.withColumn("match", F.lit("below"))).distinct())
     target = copies.select(*JOB, "to.*")
-    writers = (target.withColumn("match", F.lit("at"))
+    writers = checkpointed(target.withColumn("match", F.lit("at"))
                .unionByName(target.select(*JOB, F.lit("below").alias("match"), "account", "container",
-                                          F.explode(folders_above(F.col("path"))).alias("path")))).checkpoint()
+                                          F.explode(folders_above(F.col("path"))).alias("path"))))
 
     def open_dependencies(left: DataFrame) -> DataFrame:
         """Jobs of ``left`` with the number of other jobs of ``left`` that they depend on."""
@@ -70,7 +69,7 @@ def run_order(copy_jobs: DataFrame, check_jobs: DataFrame, defaults: J.RunDefaul
         return left.select(*JOB, "own").join(waits, JOB, "left").select(
             *JOB, "own", (F.coalesce("n", F.lit(0)) - F.col("own")).alias("open"))
 
-    first = left = open_dependencies(jobs).checkpoint()
+    first = left = checkpointed(open_dependencies(jobs))
     done, step, size = None, 1, left.count()
     while size:
         ready = left.where("open = 0").select(*JOB, F.lit(step).alias("step"))
@@ -79,7 +78,7 @@ def run_order(copy_jobs: DataFrame, check_jobs: DataFrame, defaults: J.RunDefaul
         rest = waiting.count()
         if rest in (0, size):
             break
-        left, step, size = open_dependencies(waiting).checkpoint(), step + 1, rest
+        left, step, size = checkpointed(open_dependencies(waiting)), step + 1, rest
     steps = first.select(*JOB, F.col("open").alias("depends_on"))
     if done is None:
         return steps.withColumn("step", F.lit(None).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC wall clock, adaptive execution (runtime join selection by
 #: measured size, skew splitting, partition coalescing, also of cached frames) and no web UI.
@@ -79,3 +79,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the checkpoint folder. It is cached while it is written, as Spark would otherwise
+    compute it twice."""
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    stored = cached.checkpoint()
+    cached.unpersist()
+    return stored
