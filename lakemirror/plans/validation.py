@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemirror.operators import cleanup as CU
 from lakemirror.operators import compare as C
 from lakemirror.operators import delta_log as D
+from lakemirror.operators import merge_copy as MC
 from lakemirror.operators import repair as RP
 from lakemirror.operators import row_changes as RC
 from lakemirror.operators import status as ST
+from lakemirror.operators.copy import store_results
 from lakemirror.operators import validate as V
 from lakemirror.operators.jobs import valid_check_jobs
 from lakemirror.session import fresh_work_dir
@@ -198,3 +201,19 @@ def consistent_replica_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def deleted_rows_in_copies(spark: SparkSession, root: str) -> DataFrame:
     """Files of table copies that still hold rows which the source no longer has."""
     return RC.deleted_rows_in_copies(*_inputs(spark, root))
+
+
+def live_copy_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Each table copy with the source's later changes merged in. Both sides' rows of every conflict are
+    written to a table ``conflicts`` in a folder of its own below the checkpoint folder."""
+    merged, conflicts = MC.merge_copies(*_inputs(spark, root))
+    store_results(conflicts, f"{fresh_work_dir(spark, 'copy-merge')}/conflicts")
+    return merged
+
+
+def source_cleanup_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Source files that can be deleted or must stay, written as a table. Nothing is deleted."""
+    check_jobs, log, rows = _inputs(spark, root)
+    plan = CU.cleanup_plan(read_table(spark, root, "copy_jobs"), check_jobs, read_table(spark, root, "file_listings"),
+                           log, rows)
+    return store_results(plan, f"{fresh_work_dir(spark, 'cleanup-plan')}/files")
