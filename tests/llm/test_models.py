@@ -57,6 +57,17 @@ def test_quality_of_held_out_texts(spark, docs):
     assert len(odd) == len(odd_texts()) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_quality_counts_every_label(spark):
+    # Made up for the test: a few bad texts, whose ids come last in order of their hashes.
+    ids = spark.range(20_500).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("hash"))
+    last = ids.orderBy(F.desc("hash")).limit(100).select("doc_id", F.lit(0).alias("bad"))
+    labels = ids.join(last, "doc_id", "left").select("doc_id", F.coalesce("bad", F.lit(1)).alias("quality"))
+    good, bad = (F.concat(F.lit(t), F.col("doc_id").cast("string")) for t in ("A plain sentence of words. ", "BUY!! ||| BUY!! "))
+    docs = labels.select("doc_id", F.when(F.col("quality") == 1, good).otherwise(bad).alias("text"))
+    scored = score_quality(docs, fit_quality(docs, labels)).join(labels, "doc_id")
+    assert scored.where("predicted <> quality").count() == 0
+
+
 def test_word_model(spark):
     texts = [*odd_texts(), "a b a c", "A zzz"]
     train = documents(spark, texts).where("doc_id <> 9")
