@@ -1,8 +1,9 @@
 """Stored state tables that later batches merge into.
 
-Each merge writes a new folder next to the previous ones and then adds it to the list of versions
+Each merge adds a new folder next to the previous ones and then adds it to the list of versions
 (``versions``), so a failed merge leaves the last good version readable, and a store that is opened
-again goes on from there. State is kept as merge-friendly aggregates (max,
+again goes on from there. A merge writes only what it brings; readers combine the folders, and every
+``MOST_PARTS`` merges these are written as one. State is kept as merge-friendly aggregates (max,
 min, set membership), which makes merging the same input twice a no-op and the result
 independent of how the input was split into batches.
 """
@@ -10,6 +11,7 @@ independent of how the input was split into batches.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,33 +21,52 @@ from lakemirror.operators import listings as L
 from lakemirror.operators import transfers as TR
 
 
+#: Folders that make up a state at most; one more merge writes them as one.
+MOST_PARTS = 16
+VERSIONS = "version bigint, folder string, first bigint"
+
+
 class _Versioned:
     def __init__(self, spark: SparkSession, path: str, parts: tuple[str, ...]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.parts = parts
-        self.version, self.folder = 0, ""
+        self.version, self.folders = 0, []
         try:
-            last = spark.read.parquet(f"{self.path}/versions").orderBy(F.desc("version")).first()
+            last = (spark.read.schema(VERSIONS).parquet(f"{self.path}/versions")
+                    .orderBy(F.desc("version")).limit(MOST_PARTS).collect())
         except AnalysisException as err:
             if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
         else:
-            self.version, self.folder = last["version"], last["folder"]
+            if last:
+                self.version = last[0]["version"]
+                first = last[0]["first"] or self.version  # older stores have a whole state in each folder
+                self.folders = [r["folder"] for r in reversed(last) if r["version"] >= first]
 
     def current(self, part: str) -> DataFrame | None:
+        """All rows of the state; keys occur once per merge that brought them."""
         if self.version == 0:
             return None
-        return self.spark.read.parquet(f"{self.path}/{self.folder}/{part}")
+        return self.spark.read.parquet(*(f"{self.path}/{folder}/{part}" for folder in self.folders))
 
-    def write(self, frames: dict[str, DataFrame]) -> None:
+    def write(self, frames: dict[str, DataFrame], add: bool = False) -> None:
+        """Write a new version: ``frames`` alone, or with ``add`` together with the rows there are."""
         version = self.version + 1
         folder = f"v{version:06d}-{uuid.uuid4().hex}"
         for part in self.parts:
             frames[part].write.parquet(f"{self.path}/{folder}/{part}")
-        done = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
-        done.write.mode("append").parquet(f"{self.path}/versions")
-        self.version, self.folder = version, folder
+        folders = [*self.folders, folder] if add else [folder]
+        self.spark.createDataFrame([(version, folder, version - len(folders) + 1)], VERSIONS).write.mode(
+            "append").parquet(f"{self.path}/versions")
+        self.version, self.folders = version, folders
+
+    def add(self, frames: dict[str, DataFrame], combine: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+        """Add rows to the state. Once it has many folders, ``combine`` makes one of them."""
+        full = len(self.folders) >= MOST_PARTS
+        if full:
+            frames = {p: combine[p](self.current(p).unionByName(frames[p])) for p in self.parts}
+        self.write(frames, add=not full)
 
 
 class InventoryStore(_Versioned):
@@ -55,16 +76,8 @@ class InventoryStore(_Versioned):
         super().__init__(spark, path, ("files", "locations"))
 
     def merge(self, listings: DataFrame) -> None:
-        files = L.merged_inventory(listings)
-        locations = L.merged_locations(listings)
-        old_files, old_locations = self.current("files"), self.current("locations")
-        if old_files is not None:
-            files = (old_files.unionByName(files).groupBy(*L.FILE_KEY)
-                     .agg(F.max("last").alias("last"), F.min("first_seen_at").alias("first_seen_at"),
-                          F.max("last_seen_at").alias("last_seen_at")))
-            locations = (old_locations.unionByName(locations).groupBy(*L.LOCATION)
-                         .agg(F.max("latest").alias("latest")))
-        self.write({"files": files, "locations": locations})
+        self.add({"files": L.merged_inventory(listings), "locations": L.merged_locations(listings)},
+                 {"files": L.combined_inventory, "locations": L.combined_locations})
 
     def read(self) -> DataFrame:
         return L.inventory_view(self.current("files"), self.current("locations"))
@@ -90,13 +103,12 @@ class TransferStateStore(_Versioned):
             F.count(F.lit(1)).alias("attempts"),
             F.max(F.struct("started_at", "attempt", "event_id", "run_id", "outcome",
                            "finished_at", "bytes_copied")).alias("l"))
-        new_seen = new.select("job_id", "rel_path", "event_id")
-        state = self.current("state")
-        if state is not None:
-            new_state = (state.unionByName(new_state).groupBy("job_id", "rel_path")
-                         .agg(F.sum("attempts").alias("attempts"), F.max("l").alias("l")))
-            new_seen = seen.unionByName(new_seen)
-        self.write({"state": new_state, "seen": new_seen})
+        self.add({"state": new_state, "seen": new.select("job_id", "rel_path", "event_id")},
+                 {"state": self._combined, "seen": lambda seen: seen})
+
+    @staticmethod
+    def _combined(state: DataFrame) -> DataFrame:
+        return state.groupBy("job_id", "rel_path").agg(F.sum("attempts").alias("attempts"), F.max("l").alias("l"))
 
     def read(self) -> DataFrame:
-        return TR.state_columns(self.current("state"))
+        return TR.state_columns(self._combined(self.current("state")))

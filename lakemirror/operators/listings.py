@@ -102,13 +102,22 @@ def merged_locations(listings: DataFrame) -> DataFrame:
         F.max(F.struct("listed_at", "listing_id")).alias("latest"))
 
 
+def combined_inventory(files_state: DataFrame) -> DataFrame:
+    """Rows of :func:`merged_inventory` from several merges as one row per file."""
+    return files_state.groupBy(*FILE_KEY).agg(F.max("last").alias("last"),
+                                              F.min("first_seen_at").alias("first_seen_at"),
+                                              F.max("last_seen_at").alias("last_seen_at"))
+
+
+def combined_locations(locations_state: DataFrame) -> DataFrame:
+    """Rows of :func:`merged_locations` from several merges as one row per location."""
+    return locations_state.groupBy(*LOCATION).agg(F.max("latest").alias("latest"))
+
+
 def inventory_view(files_state: DataFrame, locations_state: DataFrame) -> DataFrame:
     """Inventory rows from merged state: ``deleted`` marks files absent from the latest listing
     of their location."""
-    f = files_state.groupBy(*FILE_KEY).agg(F.max("last").alias("last"),
-                                           F.min("first_seen_at").alias("first_seen_at"),
-                                           F.max("last_seen_at").alias("last_seen_at"))
-    loc = locations_state.groupBy(*LOCATION).agg(F.max("latest").alias("latest"))
+    f, loc = combined_inventory(files_state), combined_locations(locations_state)
     j = f.join(loc, LOCATION)
     deleted = ~((F.col("last.listed_at") == F.col("latest.listed_at"))
                 & (F.col("last.listing_id") == F.col("latest.listing_id")))

@@ -11,7 +11,7 @@ from lakemirror.operators import packing as P
 from lakemirror.operators import run_order as RO
 from lakemirror.operators import sync as SY
 from lakemirror.operators.inventory_store import InventoryStore
-from lakemirror.session import fresh_work_dir
+from lakemirror.session import checkpointed, fresh_work_dir
 from lakemirror.sources.tables import read_table
 
 
@@ -129,9 +129,9 @@ def inventory_upsert(spark: SparkSession, root: str) -> DataFrame:
     removed: files gone from a location's latest listing are marked ``deleted``.
     """
     listings = _t(spark, root, "file_listings")
-    order = L.listing_order(listings).select("listing_id", *L.LOCATION, "listing_no")
+    order = checkpointed(L.listing_order(listings).select("listing_id", *L.LOCATION, "listing_no"))
     numbered = listings.join(order, ["listing_id", *L.LOCATION])
-    waves = numbered.agg(F.max("listing_no")).first()[0] or 0
+    waves = order.agg(F.max("listing_no")).first()[0] or 0
     store = InventoryStore(spark, fresh_work_dir(spark, "inventory"))
     for k in range(1, waves + 1):
         store.merge(numbered.where(F.col("listing_no") == k).drop("listing_no"))

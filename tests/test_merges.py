@@ -143,6 +143,19 @@ def test_store_goes_on_after_it_is_opened_again(spark, tmp_path):
     assert _Versioned(spark, path, ("numbers",)).current("numbers").count() == 5
 
 
+def test_merge_writes_only_what_it_brings(spark, tmp_path, monkeypatch):
+    from lakemirror.operators import inventory_store as IS
+    monkeypatch.setattr(IS, "MOST_PARTS", 3)
+    path = str(tmp_path / "store")
+    written = []
+    for i in range(5):
+        store = IS._Versioned(spark, path, ("numbers",))
+        store.add({"numbers": spark.range(10 * i, 10 * i + 10)}, {"numbers": lambda rows: rows})
+        written.append(spark.read.parquet(f"{path}/{store.folders[-1]}/numbers").count())
+        assert store.current("numbers").distinct().count() == store.current("numbers").count() == 10 * i + 10
+    assert written == [10, 10, 10, 40, 10]
+
+
 def test_forecast_without_history_keeps_every_file(spark):
     from lakemirror.operators import transfers as TR
     from lakemirror.sources.tables import schema_of
