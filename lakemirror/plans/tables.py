@@ -97,19 +97,21 @@ def commit_metrics_vs_files(spark: SparkSession, root: str) -> DataFrame:
     return S.commit_metrics_check(_log(spark, root), _rows(spark, root))
 
 
-def _table_listing(spark, root):
-    """Current listing of each location, keyed like a table (root_path as table_path)."""
-    return L.current_files(read_table(spark, root, "file_listings")).select(
+def _table_listing(spark, root, tables: DataFrame, dedupe: bool = True):
+    """Current listing of each of ``tables``, keyed like them (root_path as table_path). Files of other
+    locations are left out first, before any are sorted."""
+    places = tables.select("account", "container", F.col("table_path").alias("root_path")).distinct()
+    listings = read_table(spark, root, "file_listings").join(places, L.LOCATION, "left_semi")
+    return L.current_files(listings, dedupe).select(
         "account", "container", F.col("root_path").alias("table_path"), "rel_path",
         "size_bytes")
 
 
 def orphan_data_files(spark: SparkSession, root: str) -> DataFrame:
     """Files stored under a readable table's root that its snapshot does not use."""
-    log = _log(spark, root)
+    log = D.materialize(_log(spark, root))
     readable = D.readable_tables(log).select(*TABLE)
-    files = (_table_listing(spark, root).join(readable, TABLE, "left_semi")
-             .where(~F.col("rel_path").startswith("_delta_log/")))
+    files = _table_listing(spark, root, readable).where(~F.col("rel_path").startswith("_delta_log/"))
     live = D.live_files(log).select(*TABLE, F.col("path").alias("rel_path"))
     removed = D.removed_paths(log).select(*TABLE, F.col("path").alias("rel_path"),
                                           F.lit(True).alias("_removed"))
@@ -121,9 +123,10 @@ def orphan_data_files(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_data_files(spark: SparkSession, root: str) -> DataFrame:
     """Live files a readable table's log references but its storage listing lacks."""
-    log = _log(spark, root)
+    log = D.materialize(_log(spark, root))
     live = D.live_files(log).select(*TABLE, "path", "size_bytes", "added_version")
-    listed = _table_listing(spark, root).select(*TABLE, F.col("rel_path").alias("path"))
+    listed = _table_listing(spark, root, D.readable_tables(log), dedupe=False).select(
+        *TABLE, F.col("rel_path").alias("path"))
     return live.join(listed, TABLE + ["path"], "left_anti")
 
 

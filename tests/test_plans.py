@@ -50,3 +50,12 @@ def test_sync_plan_shuffles_file_rows_once(spark):
     assert len(keyed) == 1, plan
     assert not re.search(r"Exchange hashpartitioning\(account#\d+, container#\d+, root_path#\d+, "
                          r"rel_path", plan)
+
+
+def test_only_listings_of_tables_are_read(spark):
+    from lakemirror.operators import delta_log as D
+    from lakemirror.plans import tables
+    root = data_dir("sf0.01")
+    some = tables._log(spark, root).select(*D.TABLE).distinct().limit(1)
+    found = tables._table_listing(spark, root, some).select(*D.TABLE).distinct()
+    assert found.subtract(some).isEmpty()
