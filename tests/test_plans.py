@@ -52,10 +52,13 @@ def test_sync_plan_shuffles_file_rows_once(spark):
                          r"rel_path", plan)
 
 
-def test_only_listings_of_tables_are_read(spark):
-    from lakemirror.operators import delta_log as D
+def test_only_listings_of_tables_are_read(spark, tmp_path):
+    from datetime import datetime
+
     from lakemirror.plans import tables
-    root = data_dir("sf0.01")
-    some = tables._log(spark, root).select(*D.TABLE).distinct().limit(1)
-    found = tables._table_listing(spark, root, some).select(*D.TABLE).distinct()
-    assert found.subtract(some).isEmpty()
+    from lakemirror.sources.tables import SCHEMAS
+    day = datetime(2026, 1, 1)
+    spark.createDataFrame([(i, "a", "c", root, "f", 1, day, None, day) for i, root in enumerate(["table", "other"])],
+                          SCHEMAS["file_listings"]).write.parquet(f"{tmp_path}/file_listings.parquet")
+    some = spark.createDataFrame([("a", "c", "table")], "account string, container string, table_path string")
+    assert [r.table_path for r in tables._table_listing(spark, str(tmp_path), some).collect()] == ["table"]
