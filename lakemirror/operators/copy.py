@@ -7,7 +7,7 @@ half-written file and a retried task simply writes again. Every planned file yie
 row; failures are rows too, never lost exceptions.
 
 A large file is copied in ranges by many tasks, each to a temporary file of its own; only ranges that fail are
-copied again. Once all are there, one task joins them at the destination and compares checksums.
+copied again. Once all are there, they are joined at the destination, again by many tasks, and checksums compared.
 
 Spark tasks can run more than once (retries, speculation, recomputation after a lost executor),
 so callers store the results once (:func:`store_results`) and read them back; later actions
@@ -17,12 +17,14 @@ then read the stored table and never copy again.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 import zlib
 from contextlib import suppress
 from functools import reduce
 
 import pyarrow as pa
+from pyarrow.fs import FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,42 +151,85 @@ def _range_copier(src_uri: str, dst_uri: str, run: str, size: int):
     return copy
 
 
-def _joiner(dst_uri: str):
-    """Joins the ranges of each file and puts the file into place."""
-    def join(batches):
+def _open_at(fs, path: str, start: int):
+    """Open a new file to write from ``start`` on; what other tasks write elsewhere in it stays."""
+    if not isinstance(fs, LocalFileSystem):  # then files are written whole
+        return fs.open_output_stream(path)
+    out = os.fdopen(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+    out.seek(start)
+    return out
+
+
+def _piece_writer(src_uri: str, dst_uri: str):
+    """Writes pieces that follow each other into the file that they belong to."""
+    def place(batches):
+        from lakemirror.sources.storage import _filesystem
+        (src_fs, src_base), (dst_fs, dst_base) = _filesystem(src_uri), _filesystem(dst_uri)
+        for batch in batches:
+            for row in batch.to_pylist():
+                pieces, size, error = row["pieces"], 0, None
+                target = f"{dst_base.rstrip('/')}/{row['rel_path']}"
+                try:
+                    dst_fs.create_dir(target.rsplit("/", 1)[0], recursive=True)
+                    with _open_at(dst_fs, target, pieces[0]["start"] if pieces else 0) as out:
+                        for piece in pieces:
+                            crc = 0
+                            with src_fs.open_input_file(f"{src_base.rstrip('/')}/{piece['name']}") as inp:
+                                inp.seek(piece["skip"])
+                                while chunk := inp.read(CHUNK):
+                                    out.write(chunk)
+                                    crc, size = zlib.crc32(chunk, crc), size + len(chunk)
+                            if piece["crc"] not in (None, crc):
+                                raise OSError(f"{piece['name']} changed after it was written")
+                except Exception as err:
+                    error = f"{type(err).__name__}: {err}"
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v], t) for v, t in zip((row["rel_path"], size, error), (pa.string(), pa.int64(), pa.string()))],
+                    ["rel_path", "size", "error"])
+    return place
+
+
+def write_pieces(files: DataFrame, src_uri: str, dst_uri: str) -> DataFrame:
+    """Write new files below ``dst_uri`` from ``pieces`` below ``src_uri``: ``rel_path, size, error`` of each file.
+
+    Pieces are an array of ``start`` (place in the file), ``name``, ``skip`` (bytes left out at its beginning) and
+    ``crc`` (checksum, or NULL), in order. On mounted file systems each is written by a task of its own, however
+    large the file; other storage can't write in the middle of a file, so one task streams all its pieces.
+    """
+    from lakemirror.sources.storage import _filesystem
+    if isinstance(_filesystem(dst_uri)[0], LocalFileSystem):
+        files = files.select("rel_path", F.explode_outer("pieces").alias("piece")).select(
+            "rel_path", F.array_compact(F.array("piece")).alias("pieces"))
+    written = store_results(spread(files.select("rel_path", "pieces")).mapInArrow(
+        _piece_writer(src_uri, dst_uri), "rel_path string, size bigint, error string"),
+        fresh_work_dir(files.sparkSession, "written-pieces"))
+    return written.groupBy("rel_path").agg(F.sum("size").alias("size"), F.min("error").alias("error"))
+
+
+def _mover(dst_uri: str):
+    """Puts joined files into place if they are complete."""
+    def move(batches):
         from lakemirror.sources.storage import _filesystem
         fs, base = _filesystem(dst_uri)
         base = base.rstrip("/")
         for batch in batches:
             for row in batch.to_pylist():
-                target, parts = f"{base}/{row['rel_path']}", row["parts"]
-                tmp, copied = f"{target}.{uuid.uuid4().hex}{TEMP_SUFFIX}", 0
-                error = next((p["error"] for p in parts if p["error"]), None)
+                error, size = row["error"], row["size"] or 0
                 try:
-                    if not error:
-                        with fs.open_output_stream(tmp) as out:
-                            for part in parts:
-                                crc = 0
-                                with fs.open_input_stream(f"{base}/{part['name']}") as inp:
-                                    while chunk := inp.read(CHUNK):
-                                        out.write(chunk)
-                                        crc, copied = zlib.crc32(chunk, crc), copied + len(chunk)
-                                if crc != part["crc"]:
-                                    raise OSError(f"{part['name']} changed after it was written")
-                        if copied != row["source_bytes"]:
-                            raise OSError(f"{copied} bytes arrived instead of {row['source_bytes']}")
-                        fs.move(tmp, target)
+                    if not error and size != row["source_bytes"]:
+                        raise OSError(f"{size} bytes arrived instead of {row['source_bytes']}")
+                    # If it is gone, a task that was lost afterwards has moved it.
+                    if not error and fs.get_file_info(f"{base}/{row['joined']}").type != FileType.NotFound:
+                        fs.move(f"{base}/{row['joined']}", f"{base}/{row['rel_path']}")
                 except Exception as err:
                     error = f"{type(err).__name__}: {err}"
-                    with suppress(OSError):
-                        fs.delete_file(tmp)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([v], t) for v, t in zip(
-                        (row["rel_path"], row["action"], "failed" if error else "copied", 0 if error else copied,
+                        (row["rel_path"], row["action"], "failed" if error else "copied", 0 if error else size,
                          row["started_at"], dt.datetime.now(dt.timezone.utc), error),
                         (*[pa.string()] * 3, pa.int64(), *[pa.timestamp("us", tz="UTC")] * 2, pa.string()))],
                     ["rel_path", "action", "outcome", "bytes_copied", "started_at", "finished_at", "error"])
-    return join
+    return move
 
 
 def file_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
@@ -236,12 +281,20 @@ def _remover(dst_uri: str):
 def join_parts(files: DataFrame, dst_uri: str) -> DataFrame:
     """Put each file (``rel_path, action, source_bytes, parts, started_at``) into place from its parts.
 
-    The parts are removed once all results are stored, so that a task which is lost can join them again.
+    They are joined under a temporary name. It and the parts are removed once all results are stored, so that a
+    task which is lost can run again.
     """
-    done = store_results(spread(files).mapInArrow(_joiner(dst_uri), RESULT_SCHEMA),
+    joined = F.concat("rel_path", F.lit("."), F.md5(F.concat(F.lit(str(uuid.uuid4())), "rel_path")), F.lit(TEMP_SUFFIX))
+    files = files.withColumns({"joined": joined, "failure": F.array_min("parts.error")})
+    pieces = F.transform("parts", lambda p: F.struct(p["start"], p["name"], F.lit(0).cast("bigint").alias("skip"), p["crc"]))
+    written = write_pieces(files.where("failure is null").select(F.col("joined").alias("rel_path"), pieces.alias("pieces")),
+                           dst_uri, dst_uri)
+    whole = files.join(written.withColumnRenamed("rel_path", "joined"), "joined", "left").select(
+        "rel_path", "joined", "action", "source_bytes", "started_at", "size", F.coalesce("failure", "error").alias("error"))
+    done = store_results(spread(whole).mapInArrow(_mover(dst_uri), RESULT_SCHEMA),
                          fresh_work_dir(files.sparkSession, "joined-files"))
-    parts = files.select(F.explode("parts.name").alias("name"))
-    parts.mapInArrow(_remover(dst_uri), "name string").write.format("noop").mode("overwrite").save()
+    used = files.select(F.explode(F.array_append("parts.name", F.col("joined"))).alias("name"))
+    spread(used).mapInArrow(_remover(dst_uri), "name string").write.format("noop").mode("overwrite").save()
     return done
 
 

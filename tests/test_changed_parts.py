@@ -104,3 +104,35 @@ def test_digests(spark, tmp_path):
     a = files["a"]
     assert sorted(tuple(r) for r in block_digests(df, str(tmp_path), 1000).collect()) == [
         ("a", i, len(a[i * 1000:][:1000]), md5(a[i * 1000:][:1000])) for i in range(3)]
+
+
+def test_no_task_reads_a_whole_large_file(spark, tmp_path, monkeypatch):
+    tasks, writer = str(tmp_path / "tasks"), CP._piece_writer
+    os.makedirs(tasks)
+
+    def counted(src, dst):
+        def write_and_count(batches):
+            for result in writer(src, dst)(batches):
+                with open(os.path.join(tasks, os.urandom(8).hex()), "w") as f:
+                    f.write(str(result.column("size")[0].as_py()))
+                yield result
+        return write_and_count
+
+    monkeypatch.setattr(CP, "_piece_writer", counted)
+    data = noise(10_500)
+    write(str(tmp_path / "src"), {"d/f": data})
+    files = spark.createDataFrame([("d/f", "copy_new", len(data))], "rel_path string, action string, source_bytes bigint")
+    (row,) = CP.copy_in_ranges(files, str(tmp_path / "src"), f"file://{tmp_path}/dst", 1000).collect()
+    assert row.outcome == "copied" and stored(str(tmp_path / "dst")) == {"d/f": data}
+    assert sorted(int(open(os.path.join(tasks, n)).read()) for n in os.listdir(tasks)) == [500] + [1000] * 10
+
+
+def test_storage_that_only_appends_gets_whole_files(spark, tmp_path, monkeypatch):
+    from lakemirror.sources import storage
+    write(str(tmp_path / "src"), {"a": b"0123", "b": b"456"})
+    files = spark.createDataFrame([("ab", [(0, "a", 1, None), (3, "b", 0, None)]), ("none", [])],
+                                  "rel_path string, pieces array<struct<start bigint, name string, skip bigint, crc bigint>>")
+    monkeypatch.setattr(storage, "_filesystem", lambda uri: (None, uri))  # tasks still see the real one
+    got = CP.write_pieces(files, str(tmp_path / "src"), str(tmp_path / "dst")).collect()
+    assert {tuple(r) for r in got} == {("ab", 6, None), ("none", 0, None)}
+    assert stored(str(tmp_path / "dst")) == {"ab": b"123456", "none": b""}
