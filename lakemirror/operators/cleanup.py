@@ -9,7 +9,9 @@ from lakemirror.functions.text import clean_path, trim_blanks
 from lakemirror.operators import jobs as J
 from lakemirror.operators import sync as SY
 from lakemirror.operators import validate as V
-from lakemirror.session import checkpointed
+from lakemirror.operators.copy import store_results
+from lakemirror.operators.listings import LOCATION, current_files
+from lakemirror.session import fresh_work_dir
 
 PLACE = ["account", "container"]
 FOLDER = [*PLACE, "folder"]
@@ -30,15 +32,23 @@ def cleanup_plan(copy_jobs: DataFrame, check_jobs: DataFrame, listings: DataFram
     check of it, or of a table inside it, fails. All else is ``delete``. Folders rather than files are compared
     with the tables, as there are far fewer.
     """
-    jobs = J.valid_copy_jobs(copy_jobs, defaults).select(
-        "job_id", F.col("src_account").alias("account"), F.col("src_container").alias("container"), "src_path")
-    same = ((F.col("source_bytes") == F.col("destination_bytes"))
-            & (F.lower("source_md5") == F.lower("destination_md5")))
-    files = checkpointed(
-        SY.plan_jobs(copy_jobs, listings, defaults).where("action <> 'destination_only'").join(jobs, "job_id")
-        .groupBy(*PLACE, F.concat_ws("/", "src_path", "rel_path").alias("path"))
-        .agg(F.max("source_bytes").alias("size_bytes"), F.min(F.coalesce(same, F.lit(False))).alias("proven"))
-        .withColumn("folder", F.regexp_extract("path", "^(.*)/", 1)))
+    jobs = J.valid_copy_jobs(copy_jobs, defaults)
+    sources = jobs.select("job_id", "src_account", "src_container", "src_path")
+    # Copies are dealt by the source file that they belong to, so they are shuffled once. Rows of a job that agree in
+    # size and checksum form a group, as comparing their greatest checksums would sort all rows.
+    file = ["_hash", "src_account", "src_container", "path"]
+    copies = (current_files(listings, dedupe=False)
+              .join(F.broadcast(J.copy_job_sides(jobs).join(sources, "job_id")), LOCATION)
+              .withColumn("path", F.concat_ws("/", "src_path", "rel_path"))
+              .withColumn("_hash", F.xxhash64(*file[1:])).repartition("_hash"))
+    alike = copies.groupBy(*file, "job_id", "size_bytes", F.lower("content_md5").alias("md5")).agg(
+        F.max(F.col("side") == "source").alias("at_source"), F.max(F.col("side") == "destination").alias("copied"))
+    files = store_results(
+        alike.where("at_source").groupBy(*file)
+        .agg(F.max("size_bytes").alias("size_bytes"), F.min(F.col("copied") & F.col("md5").isNotNull()).alias("proven"))
+        .select(F.col("src_account").alias("account"), F.col("src_container").alias("container"), "path", "size_bytes",
+                "proven", F.regexp_extract("path", "^(.*)/", 1).alias("folder")),
+        fresh_work_dir(listings.sparkSession, "source-files"))
 
     # The names before each "_delta_log" that has something below it are a table's folder.
     names = F.split("folder", "/")

@@ -35,8 +35,9 @@ def current_listing_ids(listings: DataFrame) -> DataFrame:
 
 def current_files(listings: DataFrame, dedupe: bool = True) -> DataFrame:
     """Rows of each location's current listing. With ``dedupe`` repeated rows count once."""
-    rows = listings.join(current_listing_ids(listings).select(*LOCATION, "listing_id"),
-                         LOCATION + ["listing_id"], "left_semi")
+    # One row per location goes to all tasks; otherwise Spark, which can't tell how few these are, shuffles all files.
+    current = F.broadcast(current_listing_ids(listings).select(*LOCATION, "listing_id"))
+    rows = listings.join(current, LOCATION + ["listing_id"], "left_semi")
     return rows.dropDuplicates(["listing_id", "rel_path"]) if dedupe else rows
 
 

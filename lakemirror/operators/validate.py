@@ -59,15 +59,15 @@ def validate_batch(check_jobs: DataFrame, log: DataFrame, rows: DataFrame, compa
     column that the table lacks fails its check, with ``discrepancies`` NULL."""
     ok = C.readable_jobs(check_jobs, log, defaults)
     compared = C.group_comparison(check_jobs, log, rows, compat=compat, defaults=defaults)
-    mism = C.mismatches(compared, compat=compat)
-    per_job = compared.groupBy("job_id").agg(
+    # Counts and mismatches come from one pass, so that stored rows are read once.
+    per_job = C.with_status(compared).groupBy("job_id").agg(
         F.coalesce(F.sum("source_count"), F.lit(0)).alias("_s"),
-        F.coalesce(F.sum("destination_count"), F.lit(0)).alias("_d"))
-    groups = mism.groupBy("job_id").agg(F.count(F.lit(1)).alias("_m"))
+        F.coalesce(F.sum("destination_count"), F.lit(0)).alias("_d"),
+        F.count_if(C.is_mismatch(compat)).alias("_m"))
     hist = (C.history_differences(check_jobs, log, compat=compat, defaults=defaults)
             .groupBy("job_id").agg(F.count(F.lit(1)).alias("_h")))
     base = (ok.select("job_id", "batch", "seq", "group_column").join(per_job, "job_id", "left")
-            .join(groups, "job_id", "left").join(hist, "job_id", "left")
+            .join(hist, "job_id", "left")
             .fillna(0, ["_s", "_d", "_m", "_h"]))
     checks = F.array(
         F.struct(F.lit("total_rows").alias("check_name"),
