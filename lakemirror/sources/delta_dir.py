@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemirror.operators import delta_log as D
+from lakemirror.operators.compare import COPIES
 from lakemirror.sources.data_files import read_data_files
 from lakemirror.sources.storage import _filesystem
 
@@ -220,12 +221,14 @@ def unquote_root(uri: str) -> str:
 def read_rows(spark: SparkSession, log: DataFrame, tables: list[tuple[str, str, str, str]],
               columns: list[str]) -> DataFrame:
     """Stored rows of the live files of each table, in the layout of the ``table_rows`` table
-    but holding only ``columns`` (as text; NULL where a table lacks one).
+    but holding only ``columns`` (as text; NULL where a table lacks one). Equal rows of a file are one row,
+    with their number in ``_copies``.
 
-    Only live files and these columns are read; tables of equal schema share a scan.
+    Only live files and these columns are read; tables of equal schema share a scan. Rows carry a number for
+    their file until they are counted, as its names are much longer than the values.
     """
     place = [*D.TABLE, "file_path"]
-    result = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*place, *columns]))
+    result = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in [*place, *columns]) + f", {COPIES} bigint")
     roots = spark.createDataFrame([(a, c, p, uri.rstrip("/")) for a, c, p, uri in tables],
                                   "account string, container string, table_path string, root string")
     meta = (D.parse(log).where("a.metaData is not null").groupBy(*D.TABLE)
@@ -233,14 +236,16 @@ def read_rows(spark: SparkSession, log: DataFrame, tables: list[tuple[str, str,
             .select(*D.TABLE, F.struct("m.schemaString", "m.partitionColumns", F.col(
                 "m.configuration")["delta.columnMapping.mode"].alias("mode")).alias("layout")))
     files = (_live_entries(log).withColumnRenamed("path", "file_path").join(F.broadcast(roots), D.TABLE)
-             .join(meta, D.TABLE).checkpoint())
+             .join(meta, D.TABLE).withColumn("_file", F.monotonically_increasing_id()).checkpoint())
     for layout in [r.layout for r in files.select("layout").distinct().collect()]:
         own = files.where(F.col("layout.schemaString").eqNullSafe(F.lit(layout.schemaString))
                           & F.to_json("layout.partitionColumns").eqNullSafe(F.to_json(F.lit(layout.partitionColumns)))
                           & F.col("layout.mode").eqNullSafe(F.lit(layout.mode)))
         rows = _stored_rows(own.drop("layout"), layout.schemaString, layout.partitionColumns or [],
-                            {"delta.columnMapping.mode": layout.mode}, place, columns)
-        result = result.unionByName(rows.select(*place, *(
+                            {"delta.columnMapping.mode": layout.mode}, ["_file"], columns)
+        rows = (rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+                .join(own.select("_file", *place), "_file"))
+        result = result.unionByName(rows.select(*place, COPIES, *(
             (F.date_format(c, "yyyy-MM-dd") if t == "date" else F.col(c).cast("string")).alias(c)
             for c, t in rows.dtypes if c in columns)), allowMissingColumns=True)
     return result

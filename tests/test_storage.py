@@ -310,3 +310,13 @@ def test_file_that_shrank_after_planning_is_a_failed_row(spark, tmp_path):
     rows = CP.copy_in_ranges(files, str(tmp_path / "src"), str(tmp_path / "dst"), 4).collect()
     assert {r.rel_path: r.outcome for r in rows} == {"a": "failed", "gone": "failed"}
     assert not [p for p in (tmp_path / "dst").rglob("*") if p.is_file()]
+
+
+def test_equal_rows_of_a_file_are_read_as_one(spark, tmp_path):
+    from lakemirror.sources import delta_dir
+    root = str(tmp_path / "t")
+    write_delta_table(spark, root, [("WRITE", [("eu", [1, 2, 2]), (None, [3])], [])])
+    tables = [("a", "c", "t", root)]
+    rows = delta_dir.read_rows(spark, delta_dir.read_logs(spark, tables), tables, ["region"])
+    assert sorted((r.file_path, r.region, r._copies) for r in rows.collect()) == [
+        ("region=__HIVE_DEFAULT_PARTITION__/part-0-1.parquet", None, 1), ("region=eu/part-0-0.parquet", "eu", 3)]
